@@ -19,6 +19,7 @@ into one task (an unpartitioned ``row_number()`` would):
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -110,6 +111,18 @@ def materialise(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def written(df: DataFrame, label: str = "table") -> DataFrame:
+    """Write ``df`` once as Parquet under the session's checkpoint folder and read it back.
+
+    Later plans scan the written files (column pruning, no recomputation) and
+    a lost executor costs a re-read, not a re-run of the lineage.
+    """
+    base = checkpoint_dir(df.sparkSession).rstrip("/")
+    path = f"{base}/starmart-tables/{label}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def dense_key_keyed(df: DataFrame, order_by: list[Column | str], key_name: str,
                     key_type: str = "bigint", num_partitions: int | None = None) -> Keyed:
     """Dense key for an arbitrary total ordering (identical rows excepted)."""

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.columns import gross_amount, net_amount
 from starmart.functions.dates import MONTH_NAMES_PT, date_key, to_day
-from starmart.operators.keys import Keyed, positional_key, small_side
+from starmart.operators.keys import Keyed, positional_key, small_side, written
 from starmart.plans import dimensions as D
 from starmart.sources.tables import bind_bundle, read_raw_bundle, typed_lines
 
@@ -56,6 +56,11 @@ def _pairs(wanted: Wanted) -> list[tuple[str, str]]:
     return [(w, w) if isinstance(w, str) else (w[0], w[1]) for w in (wanted or [])]
 
 
+def _kept(keyed: Keyed, label: str) -> Keyed:
+    """A keyed dimension written once, so every later scan reuses its rows."""
+    return Keyed(written(keyed.df, label), keyed.rows)
+
+
 class Star:
     """Lazily built star over a bundle of the five raw tables."""
 
@@ -75,19 +80,19 @@ class Star:
     # -- dimensions --------------------------------------------------------
     @cached_property
     def dim_customer_keyed(self) -> Keyed:
-        return D.build_dim_customer_keyed(self.raw["customer_master"])
+        return _kept(D.build_dim_customer_keyed(self.raw["customer_master"]), "dim_customer")
 
     @cached_property
     def dim_product_keyed(self) -> Keyed:
-        return D.build_dim_product_keyed(self.raw["product_catalog"])
+        return _kept(D.build_dim_product_keyed(self.raw["product_catalog"]), "dim_product")
 
     @cached_property
     def dim_store_keyed(self) -> Keyed:
-        return D.build_dim_store_keyed(self.raw["store_master"])
+        return _kept(D.build_dim_store_keyed(self.raw["store_master"]), "dim_store")
 
     @cached_property
     def dim_date_keyed(self) -> Keyed:
-        return D.build_dim_date_keyed(self.raw["calendar_ref"], self.typed_lines, self.month_names)
+        return _kept(D.build_dim_date_keyed(self.raw["calendar_ref"], self.typed_lines, self.month_names), "dim_date")
 
     @property
     def dim_customer(self) -> DataFrame:
