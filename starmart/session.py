@@ -76,3 +76,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
         configured = tempfile.mkdtemp(prefix="starmart-checkpoint-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
+
+
+def fresh_workspace(spark: SparkSession, label: str = "run") -> str:
+    """A new, empty folder for one job run, under the session's checkpoint folder.
+
+    The checkpoint folder is the shared location the cluster names, so the
+    workspace is visible to every executor.
+    """
+    import uuid
+
+    base = checkpoint_dir(spark).rstrip("/")
+    return f"{base}/starmart-runs/{label}-{uuid.uuid4().hex[:12]}"
