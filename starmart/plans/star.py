@@ -64,9 +64,13 @@ def _kept(keyed: Keyed, label: str) -> Keyed:
 class Star:
     """Lazily built star over a bundle of the five raw tables."""
 
-    def __init__(self, bundle: dict[str, DataFrame], month_names: tuple[str, ...] = MONTH_NAMES_PT):
+    def __init__(self, bundle: dict[str, DataFrame], month_names: tuple[str, ...] = MONTH_NAMES_PT,
+                 dimensions_of: "Star | None" = None):
+        """``dimensions_of`` shares another star's keyed dimensions (for example
+        to resolve a subset or a later batch of lines against the same keys)."""
         self.raw = bind_bundle(bundle)
         self.month_names = month_names
+        self._shared = dimensions_of
 
     @classmethod
     def from_root(cls, spark: SparkSession, root: str, fmt: str = "parquet") -> "Star":
@@ -80,18 +84,26 @@ class Star:
     # -- dimensions --------------------------------------------------------
     @cached_property
     def dim_customer_keyed(self) -> Keyed:
+        if self._shared is not None:
+            return self._shared.dim_customer_keyed
         return _kept(D.build_dim_customer_keyed(self.raw["customer_master"]), "dim_customer")
 
     @cached_property
     def dim_product_keyed(self) -> Keyed:
+        if self._shared is not None:
+            return self._shared.dim_product_keyed
         return _kept(D.build_dim_product_keyed(self.raw["product_catalog"]), "dim_product")
 
     @cached_property
     def dim_store_keyed(self) -> Keyed:
+        if self._shared is not None:
+            return self._shared.dim_store_keyed
         return _kept(D.build_dim_store_keyed(self.raw["store_master"]), "dim_store")
 
     @cached_property
     def dim_date_keyed(self) -> Keyed:
+        if self._shared is not None:
+            return self._shared.dim_date_keyed
         return _kept(D.build_dim_date_keyed(self.raw["calendar_ref"], self.typed_lines, self.month_names), "dim_date")
 
     @property
@@ -110,6 +122,10 @@ class Star:
     def dim_date(self) -> DataFrame:
         return self.dim_date_keyed.df
 
+    def with_lines(self, lines: DataFrame) -> "Star":
+        """A star over other sale lines that shares this star's dimensions."""
+        return Star({**self.raw, "receipt_lines": lines}, self.month_names, dimensions_of=self)
+
     def _dimension(self, name: str, columns: list[str]) -> tuple[DataFrame, int | None]:
         """The dimension side of a lookup: keyed only when its key is wanted."""
         sk = LOOKUPS[name][2]
@@ -124,6 +140,25 @@ class Star:
         return attrs, None
 
     # -- fact --------------------------------------------------------------
+    def resolve(self, lines: DataFrame, customer: Wanted = None, product: Wanted = None,
+                store: Wanted = None) -> DataFrame:
+        """Match typed sale lines to the customer, product and store dimensions.
+
+        Exact text equality (null matches only null); unmatched lines drop
+        and k matching dimension rows give k rows.  Works on streams too, as
+        a stream-static join.
+        """
+        out = lines
+        for name, wanted in (("customer", customer), ("product", product), ("store", store)):
+            fact_key, code, _ = LOOKUPS[name]
+            pairs = _pairs(wanted)
+            dim, rows = self._dimension(name, [n for n, _ in pairs])
+            side = dim.select(F.col(code).alias("__sm_code"),
+                              *[F.col(n).alias(a) for n, a in pairs])
+            side = small_side(side, rows, row_bytes=48 + 16 * len(pairs))
+            out = out.join(side, out[fact_key].eqNullSafe(side["__sm_code"]), "inner").drop("__sm_code")
+        return out
+
     def lines(self, customer: Wanted = None, product: Wanted = None,
               store: Wanted = None, date: Wanted = None) -> DataFrame:
         """Sale lines resolved as in the fact, with the requested dimension columns.
@@ -135,14 +170,7 @@ class Star:
         Requested columns are names or ``(name, alias)`` pairs.
         """
         out = self.typed_lines.withColumn("date_key", date_key(to_day("order_datetime")))
-        for name, wanted in (("customer", customer), ("product", product), ("store", store)):
-            fact_key, code, _ = LOOKUPS[name]
-            pairs = _pairs(wanted)
-            dim, rows = self._dimension(name, [n for n, _ in pairs])
-            side = dim.select(F.col(code).alias("__sm_code"),
-                              *[F.col(n).alias(a) for n, a in pairs])
-            side = small_side(side, rows, row_bytes=48 + 16 * len(pairs))
-            out = out.join(side, out[fact_key].eqNullSafe(side["__sm_code"]), "inner").drop("__sm_code")
+        out = self.resolve(out, customer, product, store)
         date_pairs = [(n, a) for n, a in _pairs(date) if n != "date_key"]
         if date_pairs:
             keyed = self.dim_date_keyed
