@@ -15,12 +15,13 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.columns import gross_amount, net_amount
 from starmart.functions.dates import MONTH_NAMES_PT, date_key, to_day
-from starmart.operators.keys import Keyed, positional_key, small_side, written
+from starmart.operators.keys import Keyed, broadcast_row_limit, positional_key, small_side, written
 from starmart.plans import dimensions as D
 from starmart.sources.tables import bind_bundle, read_raw_bundle, typed_lines
 
@@ -57,7 +58,15 @@ def _pairs(wanted: Wanted) -> list[tuple[str, str]]:
 
 
 def _kept(keyed: Keyed, label: str) -> Keyed:
-    """A keyed dimension written once, so every later scan reuses its rows."""
+    """A keyed dimension computed once and reused by every later plan.
+
+    A dimension within the broadcast bound is persisted (no extra job; a lost
+    block is recomputed, and the keys come out identical because they are a
+    pure function of the inputs).  A larger one is written once as Parquet in
+    the checkpoint folder, so later scans prune columns and never re-run it.
+    """
+    if keyed.rows is not None and keyed.rows <= broadcast_row_limit(keyed.df):
+        return Keyed(keyed.df.persist(StorageLevel.MEMORY_AND_DISK), keyed.rows)
     return Keyed(written(keyed.df, label), keyed.rows)
 
 
