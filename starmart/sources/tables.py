@@ -9,6 +9,7 @@ pushes filters into the Parquet reader.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,9 +52,33 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
     return bind(df, schema, name)
 
 
+def spread(df: DataFrame, columns: tuple[str, ...] = ("src_file", "src_line")) -> DataFrame:
+    """Spread an input that arrives in fewer splits than the cluster has cores.
+
+    A single large file with one row group is one scan task, which would run
+    every per-line step (casts, lookups, partial aggregation) on one core.
+    Hashing on the source position is deterministic on retry without the
+    sort a round-robin spread needs.  Large inputs already have many splits
+    and pass through unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        # Under-split means at most ``cores`` splits of input, so the spread
+        # copy is bounded; it is kept so later passes skip the one-task scan.
+        # Equal plans share one cached copy, and a lost block is recomputed.
+        return df.repartition(cores, *columns).persist(StorageLevel.MEMORY_AND_DISK)
+    return df
+
+
 def read_raw_bundle(spark: SparkSession, root: str, fmt: str = "parquet") -> dict[str, DataFrame]:
-    """The five raw tables under ``root`` as a name-to-table bundle."""
-    return {name: read_table(spark, root, name, fmt) for name in RAW_TABLES}
+    """The five raw tables under ``root`` as a name-to-table bundle.
+
+    The sale lines, the one table that grows by millions of rows per night,
+    are spread over the cluster's cores when they arrive under-split.
+    """
+    bundle = {name: read_table(spark, root, name, fmt) for name in RAW_TABLES}
+    bundle["receipt_lines"] = spread(bundle["receipt_lines"])
+    return bundle
 
 
 def bind_bundle(bundle: dict[str, DataFrame]) -> dict[str, DataFrame]:
