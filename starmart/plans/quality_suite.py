@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import is_valid_iso_datetime
 from starmart.operators.quality import (
-    DataQualityError, check_foreign_key, check_foreign_keys, check_not_null, check_range, check_unique,
+    DataQualityError, check_foreign_key, check_not_null, check_nulls_and_foreign_keys, check_range, check_unique,
     check_valid_text, ensure_quality, failed, numbered,
 )
 from starmart.plans.star import STAR_SQL, Star
@@ -34,20 +34,21 @@ def star_checks(dim_customer: DataFrame, dim_product: DataFrame, dim_store: Data
                 dim_date: DataFrame, fact: DataFrame) -> DataFrame:
     """The nine-row report for a star given as five tables.
 
-    The four foreign-key checks share one pass over the fact.
+    The not-null check and the four foreign-key checks share one pass over
+    the fact.
     """
+    nulls, keys = check_nulls_and_foreign_keys(fact, FACT_NOT_NULL, [
+        ("customer_sk", dim_customer, "customer_sk"),
+        ("product_sk", dim_product, "product_sk"),
+        ("store_sk", dim_store, "store_sk"),
+        ("date_sk", dim_date, "date_sk"),
+    ])
     first = numbered([
         check_unique(dim_customer, ["customer_code"]),
         check_unique(dim_product, ["product_code"]),
         check_unique(dim_store, ["store_code"]),
         check_unique(dim_date, ["date_key"]),
-        check_not_null(fact, FACT_NOT_NULL),
-    ])
-    keys = check_foreign_keys(fact, [
-        ("customer_sk", dim_customer, "customer_sk"),
-        ("product_sk", dim_product, "product_sk"),
-        ("store_sk", dim_store, "store_sk"),
-        ("date_sk", dim_date, "date_sk"),
+        nulls,
     ])
     keys = keys.select((F.col("check_index") + 6).cast("int").alias("check_order"),
                        "name", "passed", "violations", "details")

@@ -236,11 +236,19 @@ WAREHOUSE_DAILY_CHANNEL_VIEW_SQL = SALES_DAILY_CHANNEL_SQL
 def write_bucketed_fact(fact: DataFrame, table: str, buckets: int = 16) -> None:
     """Write the fact bucketed by ``store_sk``, the warehouse distribution key.
 
-    Rows are first hash-partitioned by the bucket column so each task writes
-    one file per bucket, not one per bucket per input split.
+    Before the write, rows are range-partitioned on (bucket id, salt): the
+    bucket id is the one Spark's bucketing computes, and the salt (from
+    ``sale_sk``) splits a bucket over several tasks.  Each task then writes
+    files for about one bucket, and a store holding a large share of all lines
+    is spread over many tasks instead of one.
     """
-    (fact.repartition(buckets, "store_sk").write.mode("overwrite").format("parquet")
-         .bucketBy(buckets, "store_sk").sortBy("store_sk").saveAsTable(table))
+    target = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_bucket = max(1, -(-target // buckets))
+    bucket_id = F.pmod(F.hash("store_sk"), F.lit(buckets))
+    salt = F.pmod(F.xxhash64("sale_sk"), F.lit(per_bucket))
+    spread = fact.repartitionByRange(buckets * per_bucket, bucket_id, salt)
+    (spread.write.mode("overwrite").format("parquet")
+           .bucketBy(buckets, "store_sk").sortBy("store_sk").saveAsTable(table))
 
 
 def store_totals(fact: DataFrame) -> DataFrame:

@@ -106,3 +106,18 @@ def test_invalid_timestamp_fails_before_build(spark):
     raw = _star_bundle(spark, lines=[sale(1), sale(2, ts="2024-02-30T10:00:00")])
     with pytest.raises(DataQualityError, match="timestamp:order_datetime: 2024-02-30T10:00:00"):
         transform_to_star_schema(raw)
+
+
+def test_one_pass_nulls_and_keys_agree_with_separate_checks(spark):
+    from starmart.operators.quality import check_nulls_and_foreign_keys
+    fact = spark.createDataFrame([("s1", 1, 7), (None, None, 8), ("s3", 3, None), (None, 9, 9), ("s5", 9, 7)],
+                                 "sale_id string, a int, b int")
+    da = spark.createDataFrame([(1,), (3,)], "k int")
+    db = spark.createDataFrame([(7,), (8,)], "k int")
+    checks = [("a", da, "k"), ("b", db, "k")]
+    nulls, keys = check_nulls_and_foreign_keys(fact, ["sale_id", "a", "b"], checks)
+    assert tuple(nulls.first()) == tuple(check_not_null(fact, ["sale_id", "a", "b"]).first())
+    got = {r.name: (r.violations, r.details) for r in keys.collect()}
+    assert got["fk:a->k"] == tuple(check_foreign_key(fact, da, "a", "k").select("violations", "details").first())
+    assert got["fk:b->k"] == tuple(check_foreign_key(fact, db, "b", "k").select("violations", "details").first())
+    assert got["fk:a->k"] == (2, "9, null") and got["fk:b->k"] == (2, "9, null")
