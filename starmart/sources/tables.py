@@ -45,9 +45,15 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
     """Read one raw table under ``root`` and bind it to its declared schema.
 
     The declared schema is handed to the reader, which resolves Parquet
-    columns by name and skips schema inference (a job per table).
+    columns by name and skips schema inference (a job per table).  CSV is
+    read as text and bound by header name.
     """
     schema = RAW_SCHEMAS[name]
+    if fmt == "csv":
+        # CSV exports bind by header name, with the usual null tokens.
+        from starmart.sources.files import read_csv_table
+
+        return read_csv_table(spark, table_path(root, name, fmt), schema)
     df = spark.read.format(fmt).schema(schema).load(table_path(root, name, fmt))
     return bind(df, schema, name)
 

@@ -54,3 +54,27 @@ def test_staging_snapshot_keeps_other_runs(spark, scratch):
     write_staging_snapshot(spark, raw, staging, "r2")
     assert spark.read.parquet(f"{staging}/r2/customer_master").count() == 1
     assert set(RAW_SCHEMAS) == set(os.listdir(f"{staging}/r1"))
+
+
+def test_refresh_reads_a_csv_raw_zone_by_header_name(spark, scratch):
+    from starmart.sources.files import write_csv
+
+    raw = bundle(spark, customers=[customer("C007", 1)], products=[product("P1", 1)], stores=[store("S1", 1)],
+                 lines=[sale(1, cid="C007"), sale(2, cid="C007", channel="NA")])
+    zone = LakePaths(scratch).raw
+    for name, df in raw.items():
+        cols = list(reversed(df.columns))  # reordered on purpose: binding is by header name
+        write_csv(df.select(*cols), f"{zone}/{name}.csv")
+    counts = {r.table_name: r.row_count for r in run_full_refresh(spark, scratch, raw_format="csv").collect()}
+    assert counts["fact_sales"] == 2 and counts["dim_customer"] == 1
+    fact = spark.read.parquet(f"{LakePaths(scratch).curated}/fact_sales")
+    assert sorted(r.channel or "" for r in fact.collect()) == ["", "Balcao"]
+
+
+def test_null_timestamp_fails_and_writes_nothing(spark, scratch):
+    lines = [sale(1), sale(2)]
+    lines[1] = lines[1][:1] + (None,) + lines[1][2:]
+    _raw_zone(spark, scratch, lines)
+    with pytest.raises(DataQualityError, match="timestamp:order_datetime: null"):
+        run_full_refresh(spark, scratch)
+    assert not os.path.exists(LakePaths(scratch).curated)
