@@ -43,3 +43,10 @@ def test_fact_numbering_never_uses_a_single_partition(star):
 def test_small_dimensions_are_broadcast(star):
     plan = _plan(star.lines(customer=["customer_sk"], product=["product_sk"], store=["store_sk"], date=["date_sk"]))
     assert plan.count("BroadcastHashJoin") >= 4
+
+
+def test_top_k_is_limited_per_task_before_the_shuffle(star):
+    df = reports.top_products_per_category_from_star(star)
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan and "Partial" in plan
