@@ -337,3 +337,32 @@ select src_file, src_line, sale_id, quantity, unit_price, discount,
        cast(cast(quantity * unit_price as decimal(12,2)) - discount as decimal(12,2)) as net_amount
 from receipt_lines
 """
+
+
+# -- channel text variants ------------------------------------------------------------
+
+def channel_text_variants_from_lines(lines: DataFrame) -> DataFrame:
+    """Raw channel spellings per channel, with the lines each spelling carries.
+
+    Reports group channels by exact text, so ``Balcao``, ``balcao`` and
+    ``Balcao `` are separate groups.  This audit shows, per channel folded to
+    trimmed lower case (null stays null), every raw spelling, its lines, and
+    how many spellings the channel has.
+    """
+    folded = F.lower(F.trim(F.col("channel")))
+    per = lines.groupBy(folded.alias("channel_folded"), F.col("channel").alias("channel_text")).agg(
+        F.count(F.lit(1)).alias("lines"))
+    # The window spans the aggregated spellings of one channel.
+    spellings = F.count(F.lit(1)).over(Window.partitionBy("channel_folded"))
+    return per.withColumn("spellings", spellings)
+
+
+def channel_text_variants(spark: SparkSession, root: str) -> DataFrame:
+    return channel_text_variants_from_lines(read_raw_bundle(spark, root)["receipt_lines"])
+
+
+CHANNEL_TEXT_VARIANTS_SQL = """
+select channel_folded, channel_text, lines, count(*) over (partition by channel_folded) as spellings from (
+  select lower(trim(channel)) as channel_folded, channel as channel_text, count(*) as lines
+  from receipt_lines group by 1, 2)
+"""

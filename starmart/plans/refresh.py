@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starmart.plans.quality_suite import star_quality_report_from_star, validate_timestamps
 from starmart.operators.quality import ensure_quality
-from starmart.plans.star import Star
+from starmart.plans.star import STAR_SQL, Star
 from starmart.schemas import RAW_SCHEMAS, STAR_SCHEMAS, STAR_TABLES
 from starmart.session import apply_recommended_conf, fresh_workspace
 from starmart.sources.files import (
@@ -190,3 +190,44 @@ def staging_snapshot(spark: SparkSession, raw_root: str, run_id: str = "initial"
     """Snapshot the raw tables under ``raw_root`` into a fresh staging zone."""
     staging = LakePaths(fresh_workspace(spark, "staging")).staging
     return write_staging_snapshot(spark, read_raw_bundle(spark, raw_root), staging, run_id)
+
+
+# -- date-partitioned fact -------------------------------------------------------------
+
+def write_fact_by_month(fact: DataFrame, path: str) -> None:
+    """Write the fact partitioned by year and month of the sale day.
+
+    Date-bounded queries then read only the folders of their months
+    (partition pruning).  Rows are first hash-partitioned on the month and a
+    salt from ``sale_sk``, so a busy month is written by several tasks and
+    each task writes files of one or few months.
+    """
+    spark = fact.sparkSession
+    target = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    day = F.to_date(F.col("order_datetime"))
+    dated = fact.withColumns({"order_year": F.year(day), "order_month": F.month(day)})
+    salt = F.pmod(F.xxhash64("sale_sk"), F.lit(max(1, target // 8)))
+    (dated.repartition(target, "order_year", "order_month", salt)
+          .write.mode("overwrite").partitionBy("order_year", "order_month").parquet(path))
+
+
+def month_row_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Rows and net amount per published month, read back from the partitioned fact."""
+    back = spark.read.parquet(path)
+    return back.groupBy("order_year", "order_month").agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.sum("net_amount").cast("decimal(22,2)").alias("net_amount"))
+
+
+def fact_month_partitioned(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Publish the fact of ``raw_root`` partitioned by month and summarise it."""
+    path = fresh_workspace(spark, "by-month") + "/fact_sales"
+    write_fact_by_month(Star(read_raw_bundle(spark, raw_root)).fact_sales, path)
+    return month_row_counts(spark, path)
+
+
+FACT_MONTH_PARTITIONED_SQL = STAR_SQL + """
+select cast(year(order_datetime) as int) as order_year, cast(month(order_datetime) as int) as order_month,
+       count(*) as row_count, cast(sum(net_amount) as decimal(22,2)) as net_amount
+from fact_sales group by 1, 2
+"""

@@ -6,6 +6,7 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import functions as F
 
 from tests.helpers import bundle, customer, product, sale, store
 from starmart.operators.quality import DataQualityError
@@ -78,3 +79,19 @@ def test_null_timestamp_fails_and_writes_nothing(spark, scratch):
     with pytest.raises(DataQualityError, match="timestamp:order_datetime: null"):
         run_full_refresh(spark, scratch)
     assert not os.path.exists(LakePaths(scratch).curated)
+
+
+def test_month_partitioned_fact_prunes_by_month(spark, scratch):
+    from starmart.plans.refresh import write_fact_by_month
+    from starmart.plans.star import Star
+
+    raw = bundle(spark, customers=[customer("C1", 1)], products=[product("P1", 1)], stores=[store("S1", 1)],
+                 lines=[sale(1, ts="2024-03-01T10:00:00"), sale(2, ts="2024-04-02T10:00:00"),
+                        sale(3, ts="2024-04-30T23:59:59")])
+    path = f"{scratch}/fact_by_month"
+    write_fact_by_month(Star(raw).fact_sales, path)
+    assert sorted(os.listdir(f"{path}/order_year=2024")) == ["order_month=3", "order_month=4"]
+    april = spark.read.parquet(path).where((F.col("order_year") == 2024) & (F.col("order_month") == 4))
+    plan = april._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(order_year" in plan
+    assert april.count() == 2
