@@ -126,6 +126,9 @@ def run_full_refresh(spark: SparkSession, root: str, raw_zone: str | None = None
     """
     apply_recommended_conf(spark)
     paths = LakePaths(root, raw_zone=raw_zone, curated_zone=curated_zone)
+    # Inputs may have changed since an earlier run in this session: drop any
+    # cached copy of the raw zone so the star is built from the files as they are.
+    spark.catalog.refreshByPath(paths.raw)
     star = build_gated_star(read_raw_bundle(spark, paths.raw, raw_format))
     publish_tables(star.tables(), paths.curated, fmt)
     return published_counts(spark, paths.curated, fmt)

@@ -65,7 +65,9 @@ def spread(df: DataFrame, columns: tuple[str, ...] = ("src_file", "src_line")) -
     every per-line step (casts, lookups, partial aggregation) on one core.
     Hashing on the source position is deterministic on retry without the
     sort a round-robin spread needs.  Large inputs already have many splits
-    and pass through unchanged.
+    and pass through unchanged.  The kept copy is shared by every plan over
+    the same files in the session; after the files change, call
+    ``spark.catalog.refreshByPath`` (the full refresh does) to drop it.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
