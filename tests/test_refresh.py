@@ -95,3 +95,14 @@ def test_month_partitioned_fact_prunes_by_month(spark, scratch):
     plan = april._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(order_year" in plan
     assert april.count() == 2
+
+
+def test_rerun_after_raw_files_change_sees_the_new_rows(spark, scratch):
+    from starmart.schemas import RECEIPT_LINES
+
+    _raw_zone(spark, scratch, [sale(1), sale(2)])
+    assert {r.table_name: r.row_count for r in run_full_refresh(spark, scratch).collect()}["fact_sales"] == 2
+    zone = LakePaths(scratch).raw
+    spark.createDataFrame([sale(1), sale(2), sale(3, cid="C2")], RECEIPT_LINES).write.mode("overwrite") \
+        .parquet(f"{zone}/receipt_lines.parquet")
+    assert {r.table_name: r.row_count for r in run_full_refresh(spark, scratch).collect()}["fact_sales"] == 3
