@@ -74,7 +74,10 @@ def spread(df: DataFrame, columns: tuple[str, ...] = ("src_file", "src_line")) -
         # Under-split means at most ``cores`` splits of input, so the spread
         # copy is bounded; it is kept so later passes skip the one-task scan.
         # Equal plans share one cached copy, and a lost block is recomputed.
-        kept = df.repartition(cores, *columns).persist(StorageLevel.MEMORY_AND_DISK)
+        spread_df = df.repartition(cores, *columns)
+        if spread_df.storageLevel != StorageLevel.NONE:
+            return spread_df
+        kept = spread_df.persist(StorageLevel.MEMORY_AND_DISK)
         # Fill the copy now, with one scan, before concurrent stages of a
         # later plan each start their own scan of the input.
         kept.count()
