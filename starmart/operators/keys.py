@@ -36,6 +36,10 @@ _LOCAL_BITS = 33  # monotonically_increasing_id: partition index above bit 33
 # so this bounds the rows a task sorts (times the copies of a reloaded file).
 DEFAULT_LINE_BLOCK = 1_000_000
 
+# A bucket with more rows than this is numbered in pieces: its rows are split
+# by value and by the input partition they come from (see bucketed_key).
+HOT_BUCKET_ROWS = 20_000_000
+
 # Up to this many buckets the offsets are computed on the driver and
 # broadcast; beyond it a window over the bucket counts and a shuffled join
 # are used instead.
@@ -60,12 +64,17 @@ def _sort_key(values: tuple) -> tuple:
 
 
 def bucketed_key(df: DataFrame, buckets: list[Column], order_by: list[Column | str],
-                 key_name: str, key_type: str = "bigint") -> Keyed:
+                 key_name: str, key_type: str = "bigint", hot_rows: int = HOT_BUCKET_ROWS) -> Keyed:
     """Add ``key_name`` = 1..N in the order ``order_by``, placed first.
 
     ``buckets`` must be monotone in the ordering: every row of an earlier
     bucket (ascending, nulls first) comes before every row of a later one.
     ``order_by`` must order rows totally except for identical rows.
+
+    When a bucket holds more than ``hot_rows`` rows (for example a line
+    copied many times), rows are numbered in groups of equal ordering
+    values per input partition, so no task holds more than one input
+    split's share of a hot group.
     """
     names = [f"__sm_b{i}" for i in range(len(buckets))]
     tagged = df.withColumns({n: b for n, b in zip(names, buckets)})
@@ -81,28 +90,63 @@ def bucketed_key(df: DataFrame, buckets: list[Column], order_by: list[Column | s
         schema = counts.select(*names, F.lit(0).cast("long").alias(_OFF)).schema
         offsets = F.broadcast(spark.createDataFrame(rows, schema))
         known: int | None = total
+        hot = any(r["__sm_n"] > hot_rows for r in sample)
     else:
+        hot = True
         running = Window.orderBy(*[F.col(n).asc_nulls_first() for n in names]).rowsBetween(
             Window.unboundedPreceding, -1)
         offsets = counts.select(*names, F.coalesce(F.sum("__sm_n").over(running), F.lit(0)).alias(_OFF))
         known = None
+    if hot:
+        # The input partition of each row, taken before any shuffle: a pure
+        # function of the input splits, used only to split groups of copies.
+        tagged = tagged.withColumn("__sm_src", F.spark_partition_id())
     cond = [tagged[n].eqNullSafe(offsets[n]) for n in names]
     joined = tagged.join(offsets, cond, "inner")
     for n in names:
         joined = joined.drop(offsets[n])
+    others = [c for c in df.columns if c != key_name]
+    if hot:
+        return Keyed(_numbered_in_groups(joined, names, order_by, key_name, key_type, others), known)
     within = Window.partitionBy(*names).orderBy(*_cols(order_by))
     key = (F.col(_OFF) + F.row_number().over(within)).cast(key_type).alias(key_name)
-    others = [c for c in df.columns if c != key_name]
     return Keyed(joined.select(key, *others), known)
 
 
+def _numbered_in_groups(rows: DataFrame, names: list[str], order_by: list[Column | str],
+                        key_name: str, key_type: str, others: list[str]) -> DataFrame:
+    """Number rows carrying their bucket offset, splitting groups of copies.
+
+    Rows equal in bucket and ordering values are copies.  They are counted per
+    input partition (``__sm_src``); a window over those counts, which
+    collapses copies, gives each (value, partition) group its offset inside
+    the bucket, and rows are numbered inside their group.  Each group holds at
+    most one input split's rows.
+    """
+    order_names = [f"__sm_o{i}" for i in range(len(order_by))]
+    valued = rows.withColumns({n: c for n, c in zip(order_names, _cols(order_by))})
+    group = [*names, *order_names, "__sm_src"]
+    counts = valued.groupBy(*group).agg(F.count(F.lit(1)).alias("__sm_c"))
+    before = Window.partitionBy(*names).orderBy(*order_names, "__sm_src").rowsBetween(
+        Window.unboundedPreceding, -1)
+    counts = counts.withColumn("__sm_sub", F.coalesce(F.sum("__sm_c").over(before), F.lit(0))).drop("__sm_c")
+    cond = [valued[g].eqNullSafe(counts[g]) for g in group]
+    joined = valued.join(counts, cond, "inner")
+    for g in group:
+        joined = joined.drop(counts[g])
+    within = Window.partitionBy(*group).orderBy(*order_names)
+    key = (F.col(_OFF) + F.col("__sm_sub") + F.row_number().over(within)).cast(key_type).alias(key_name)
+    return joined.select(key, *others)
+
+
 def positional_key(df: DataFrame, key_name: str, ties: list[Column | str] | None = None,
                    file_col: str = "src_file", line_col: str = "src_line",
-                   key_type: str = "bigint", block: int = DEFAULT_LINE_BLOCK) -> Keyed:
+                   key_type: str = "bigint", block: int = DEFAULT_LINE_BLOCK,
+                   hot_rows: int = HOT_BUCKET_ROWS) -> Keyed:
     """Dense key in source order: file (string order), then line, then ``ties``."""
     buckets = [F.col(file_col), F.floor(F.col(line_col) / F.lit(block))]
     order = [F.col(line_col), *_cols(ties or [])]
-    return bucketed_key(df, buckets, order, key_name, key_type)
+    return bucketed_key(df, buckets, order, key_name, key_type, hot_rows)
 
 
 def materialise(df: DataFrame) -> DataFrame:

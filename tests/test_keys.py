@@ -64,3 +64,17 @@ def test_lookup_null_matches_null_and_repeats_multiply(spark):
     dim = spark.createDataFrame([("K1", 10), ("K1", 11), (None, 12)], "code string, sk int")
     out = lookup_key(fact, dim, "code", "code", ["sk"], dim_rows=3)
     assert sorted((r.v, r.sk) for r in out.collect()) == [(1, 10), (1, 11), (2, 12)]
+
+
+def test_hot_groups_of_copies_are_numbered_in_pieces(spark):
+    rows = [("f0.csv", line, f"v{line}") for line in range(1, 30)]
+    rows += [("f0.csv", 7, "v7")] * 400  # one line reloaded many times
+    rows += [("f1.csv", 1, "w1")] * 50
+    df = spark.createDataFrame(rows, "src_file string, src_line long, v string").repartition(6, F.rand(seed=3))
+    expected = sorted((r.src_file, r.src_line, r.v, r.k) for r in df.withColumn(
+        "k", F.row_number().over(Window.orderBy("src_file", "src_line", "v"))).collect())
+    keyed = positional_key(df, "k", ties=["v"], hot_rows=10)
+    got = sorted((r.src_file, r.src_line, r.v, r.k) for r in keyed.df.collect())
+    assert got == expected
+    plan = keyed.df._jdf.queryExecution().executedPlan().toString()
+    assert "__sm_src" in plan
