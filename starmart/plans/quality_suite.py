@@ -56,6 +56,7 @@ def star_checks(dim_customer: DataFrame, dim_product: DataFrame, dim_store: Data
 
 
 def star_quality_report_from_star(star: Star) -> DataFrame:
+    star.prepare()
     return star_checks(star.dim_customer, star.dim_product, star.dim_store, star.dim_date,
                        fact_for_checks(star))
 

@@ -13,6 +13,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark import StorageLevel
@@ -131,6 +132,22 @@ class Star:
     def dim_date(self) -> DataFrame:
         return self.dim_date_keyed.df
 
+    def prepare(self, names: tuple[str, ...] = ("customer", "product", "store", "date")) -> "Star":
+        """Build the named keyed dimensions at once, as concurrent Spark jobs.
+
+        Each dimension's numbering runs one small counting job; the
+        dimensions are independent, so their jobs are submitted together
+        from a few driver threads instead of one after another.
+        """
+        todo = [n for n in names if f"dim_{n}_keyed" not in self.__dict__]
+        if self._shared is not None:
+            self._shared.prepare(tuple(todo))
+            return self
+        if len(todo) > 1:
+            with ThreadPoolExecutor(max_workers=len(todo)) as pool:
+                list(pool.map(lambda n: getattr(self, f"dim_{n}_keyed"), todo))
+        return self
+
     def with_lines(self, lines: DataFrame) -> "Star":
         """A star over other sale lines that shares this star's dimensions."""
         return Star({**self.raw, "receipt_lines": lines}, self.month_names, dimensions_of=self)
@@ -178,6 +195,11 @@ class Star:
         result keeps the line columns (typed ``order_datetime``), gross and net.
         Requested columns are names or ``(name, alias)`` pairs.
         """
+        keyed = [n for n, w in (("customer", customer), ("product", product), ("store", store))
+                 if LOOKUPS[n][2] in [x for x, _ in _pairs(w)]]
+        if [n for n, _ in _pairs(date) if n != "date_key"]:
+            keyed.append("date")
+        self.prepare(tuple(keyed))
         out = self.typed_lines.withColumn("date_key", date_key(to_day("order_datetime")))
         out = self.resolve(out, customer, product, store)
         date_pairs = [(n, a) for n, a in _pairs(date) if n != "date_key"]
@@ -207,6 +229,7 @@ class Star:
 
     def tables(self) -> dict[str, DataFrame]:
         """The five star tables in publication order."""
+        self.prepare()
         return {
             "dim_customer": self.dim_customer,
             "dim_product": self.dim_product,
