@@ -2,8 +2,9 @@
 
 ``Star`` keeps the bound raw tables and builds each piece on first use:
 
-* the keyed dimensions (``dim_customer`` ... ``dim_date``), each numbered once
-  and materialised, with an exact row count used to decide broadcasts;
+* the keyed dimensions (``dim_customer`` ... ``dim_date``), numbered once as
+  concurrent jobs and kept (persisted when within the broadcast bound, else
+  written once as Parquet), with an exact row count used to decide broadcasts;
 * ``lines(...)``: every sale line resolved against the dimensions, carrying
   only the dimension columns a report asks for, without ``sale_sk``.  Reports
   that only count fact rows (``count(*)`` equals the distinct count of
