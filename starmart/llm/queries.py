@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import simhash
+from starmart.llm import decontamination, packing, simhash, toxicity
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -17,3 +17,24 @@ def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
     found = simhash.near_duplicates(_table(spark, root, "documents"), shingle=3, max_bits=2)
     return found.select(F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
                         "component_id")
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's toxicity, scored by labelled examples; a fifth of the ids is held out of the fit."""
+    docs, held_out = _table(spark, root, "documents"), F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = _table(spark, root, "labels").where(~held_out)
+    scores = toxicity.score(docs, toxicity.fit(docs, labels, label_col="toxic"))
+    return scores.withColumnRenamed("id", "doc_id").select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence")
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Where each piece of every tokenised document lies in sequences of 2048 tokens."""
+    return packing.pack_documents(_table(spark, root, "documents"), keep_ids=False).withColumnRenamed("id", "doc_id")
+
+
+def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document lie in passages of benchmark items, and of which items."""
+    found = decontamination.find_passages(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+    return found.select(F.col("id").alias("doc_id"), "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
