@@ -10,47 +10,55 @@ its slot by its rank among the pieces of its length.
 
 from __future__ import annotations
 
+import base64
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.stored import stored
 
-VOCABULARY = "byte_bpe_50k.json"
+VOCABULARY = "byte_bpe_50k.tiktoken"  # in the tokenizer folder: a base64 token and its id per line
 # How the byte-level vocabulary splits text before it merges bytes.
-SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# A space inside or at the end of white space; everywhere else a word and the space before it are split off alone.
+INNER_SPACE = re.compile(r"\s (?!\S)")
 REMEMBERED = 1_000_000  # words whose ids a worker keeps
 GROUP_ROWS = 20_000  # pieces of one length that one task numbers at a time
 
 
 class WordIds(dict):
-    """Token ids of split words, as little-endian 32-bit integers, worked out on first use.
+    """Token ids of words with the space before them, as little-endian 32-bit integers.
 
-    Merges never cross the split, so a text's ids are those of its words in order.
-    Strings of special tokens inside a text are ordinary text.
+    They are worked out on first use.  Strings of special tokens inside a text
+    are ordinary text.
     """
 
     def __init__(self, vocabulary: str):
-        from tokenizers import Tokenizer
+        with open(vocabulary, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.encoding = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
-        self.tokenizer = Tokenizer.from_file(vocabulary)
-        self.tokenizer.encode_special_tokens = True
+    def plain(self, text: str) -> bytes:
+        return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        self[word] = ids
+        ids = self[word] = self.plain(" " + word)
         return ids
 
     def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, SPLIT.findall(text)))
+        if INNER_SPACE.search(text):
+            return self.plain(text)
+        first, *words = text.split(" ")
+        return self.plain(first) + b"".join(map(self.__getitem__, words))
 
 
 def token_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 2048,

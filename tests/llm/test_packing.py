@@ -12,13 +12,13 @@ from tokenizers import Tokenizer
 from starmart.llm.packing import WordIds, pack_documents, packing_patterns, slots
 
 
-def vocabulary():
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def vocabulary(kind="json"):
+    return os.path.join(os.environ["TOKENIZER_DIR"], f"byte_bpe_50k.{kind}")
 
 
 def test_word_ids_equal_the_tokenizer():
     """White space in all positions, since words are looked up without their neighbours."""
-    whole, words, rng = Tokenizer.from_file(vocabulary()), WordIds(vocabulary()), random.Random(4)
+    whole, words, rng = Tokenizer.from_file(vocabulary()), WordIds(vocabulary("tiktoken")), random.Random(4)
     whole.encode_special_tokens = True
     parts = [" ", "  ", "\n", "\t", " ", " ", "\x1c", "a", "The", "don't", "é", "中文", "12", "...", "<|endoftext|>", "🙂", "\x00", "٣"]
     for _ in range(3000):
