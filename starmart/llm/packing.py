@@ -21,14 +21,16 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from starmart.llm.stored import stored
 
-VOCABULARY = "byte_bpe_50k.tiktoken"  # in the tokenizer folder: a base64 token and its id per line
+VOCABULARY = "byte_bpe_50k"  # .tiktoken and .json in the tokenizer folder hold the same ids
 # How the byte-level vocabulary splits text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A space inside or at the end of white space; everywhere else a word and the space before it are split off alone.
 INNER_SPACE = re.compile(r"\s (?!\S)")
+LONG_SPACE = re.compile(r"\s{1000}")  # the faster library's pattern search runs out of stack on much more
 REMEMBERED = 1_000_000  # words whose ids a worker keeps
 GROUP_ROWS = 20_000  # pieces of one length that one task numbers at a time
 
@@ -40,13 +42,19 @@ class WordIds(dict):
     are ordinary text.
     """
 
-    def __init__(self, vocabulary: str):
-        with open(vocabulary, "rb") as lines:
+    def __init__(self, folder: str):
+        with open(os.path.join(folder, f"{VOCABULARY}.tiktoken"), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.encoding = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.robust = Tokenizer.from_file(os.path.join(folder, f"{VOCABULARY}.json"))
+        self.robust.encode_special_tokens = True
 
     def plain(self, text: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
+        if LONG_SPACE.search(text):
+            ids = self.robust.encode(text, add_special_tokens=False).ids
+        else:
+            ids = self.encoding.encode_ordinary(text)
+        return np.array(ids, "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED:
@@ -72,7 +80,7 @@ def token_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(os.path.join(folder, VOCABULARY))
+        words = WordIds(folder)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows = []

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import decontamination, packing, simhash, toxicity
+from starmart.llm import decontamination, embeddings, packing, repeats, simhash, toxicity
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -38,3 +38,17 @@ def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
     found = decontamination.find_passages(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
     return found.select(F.col("id").alias("doc_id"), "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def unrepeated_texts(spark: SparkSession, root: str) -> DataFrame:
+    """How many bytes of every document repeat a passage of 100 bytes that starts earlier, and a digest of the rest."""
+    found = repeats.remove_repeats(_table(spark, root, "documents"), length=100)
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span[1] - span[0])
+    return found.select(F.col("id").alias("doc_id"), (F.octet_length("kept") + removed).alias("n_bytes"), removed.alias("n_removed"),
+                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def embedding_links(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector's number of near-duplicates of its label, its group, and whether it is the one to keep."""
+    found = embeddings.near_duplicates(_table(spark, root, "embeddings"), cosine=0.98)
+    return found.select(F.col("id").alias("vec_id"), "n_links", "component_id", (F.col("id") == F.col("component_id")).alias("kept"))

@@ -176,3 +176,15 @@ def score(docs: DataFrame, index: NeighbourIndex, id_col: str = "doc_id", text_c
 
     return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(
         run, "id long, score double, evidence array<bigint>")
+
+
+def without_toxic(docs: DataFrame, index: NeighbourIndex, text_col: str = "text", limit: float = 0.5) -> DataFrame:
+    """The rows of `docs`, with all their columns, that score below `limit`."""
+    shared, column = docs.sparkSession.sparkContext.broadcast(index), docs.columns.index(text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared.value
+        for batch in batches:
+            yield batch.filter(pa.array([model.vote(*_vector(t, model.words))[0] < limit for t in batch.column(column).to_pylist()], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
