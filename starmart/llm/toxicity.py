@@ -120,7 +120,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
            .where("label in (0, 1)").groupBy("id").agg(F.max("label").alias("label"))
            .orderBy(F.xxhash64("id"), "id").limit(max_examples))
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    chosen = stored(texts.join(ids, "id").select("id", "text", "label"), "examples")
+    chosen = stored(texts.join(F.broadcast(ids), "id").select("id", "text", "label"), "examples")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
