@@ -138,11 +138,12 @@ def slots(patterns: list[tuple[int, tuple[tuple[int, int], ...]]]) -> np.ndarray
 def ranked(pieces: DataFrame, histogram: DataFrame) -> DataFrame:
     """Number the pieces of each length from 0 (column `rank`), however many one length has.
 
+    The histogram has one row per length, so it fits in every task.
     A length's pieces are dealt to groups of bounded size by a hash; the groups'
     running totals give each its first rank.
     """
     groups = F.ceil(F.col("pieces") / GROUP_ROWS)
-    dealt = pieces.join(histogram, "length").withColumn("group", F.pmod(F.xxhash64("id", "start"), groups)).drop("pieces")
+    dealt = pieces.join(F.broadcast(histogram), "length").withColumn("group", F.pmod(F.xxhash64("id", "start"), groups)).drop("pieces")
     first = dealt.groupBy("length", "group").agg(F.count("*").alias("n")).select(
         "length", "group", (F.sum("n").over(Window.partitionBy("length").orderBy("group")) - F.col("n")).alias("first"))
     order = [c for c, kind in pieces.dtypes if c != "length"]
