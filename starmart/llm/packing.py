@@ -32,7 +32,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 INNER_SPACE = re.compile(r"\s (?!\S)")
 LONG_SPACE = re.compile(r"\s{1000}")  # the faster library's pattern search runs out of stack on much more
 REMEMBERED = 1_000_000  # words whose ids a worker keeps
-GROUP_ROWS = 20_000  # pieces of one length that one task numbers at a time
+GROUP_ROWS = 2_000  # pieces of one length that one task numbers at a time
 
 
 class WordIds(dict):
