@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import decontamination, embeddings, packing, repeats, simhash, toxicity
+from starmart.llm import decontamination, embeddings, packing, perplexity, repeats, simhash, toxicity, wordpieces
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -52,3 +52,14 @@ def embedding_links(spark: SparkSession, root: str) -> DataFrame:
     """Every vector's number of near-duplicates of its label, its group, and whether it is the one to keep."""
     found = embeddings.near_duplicates(_table(spark, root, "embeddings"), cosine=0.98)
     return found.select(F.col("id").alias("vec_id"), "n_links", "component_id", (F.col("id") == F.col("component_id")).alias("kept"))
+
+
+def text_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's perplexity under a model of the texts labelled good, and whether it is kept."""
+    trusted = _table(spark, root, "labels").where("quality = 1")
+    return perplexity.judged(_table(spark, root, "documents"), trusted).withColumnRenamed("id", "doc_id")
+
+
+def word_piece_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's length in words and in greedy word pieces."""
+    return wordpieces.token_counts(_table(spark, root, "documents")).withColumnRenamed("id", "doc_id")
