@@ -4,15 +4,16 @@ A passage of `length` bytes is a repeat if the same bytes also start earlier, in
 text with a smaller id or before it in the same text.  What is needed for this is
 the order of all suffixes by their first `length` bytes, and that is built in blocks:
 
-1. A cover sample is taken of all positions: the smallest hash of 32 bytes in every
+1. A cover sample is taken of all positions: the smallest hash of 20 bytes in every
    passage.  Equal passages hold the same sample at the same place, as with a
-   difference cover, but about one position in 35 suffices, as content chooses it.
+   difference cover, but about one position in 40 suffices, as content chooses it.
 2. The sample is ranked first.  Suffixes whose sample occurs only once can't repeat
    and are dropped, which is most of them.
 3. The other suffixes are dealt to buckets by their sample and sorted one bounded
    block of buckets at a time.  The first of equal passages stays.
 
-A sample that occurs very often is dealt on by the passages around it.
+A sample that occurs very often is dealt on by the passages around it.  Whole
+copies of an earlier text are found by their digest and need none of this.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-SAMPLE = 32  # bytes of a sample
+SAMPLE = 20  # bytes of a sample
 FREQUENT = 50_000  # occurrences of a sample from which on each passage around it has its own bucket
 BLOCK = 4 << 20  # bytes of passages that are sorted at a time
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -198,12 +199,19 @@ def _cut(docs: DataFrame, whole_characters: bool) -> DataFrame:
     return docs.mapInArrow(run, schema)
 
 
+def _copies(texts: DataFrame, length: int) -> DataFrame:
+    """Spans (id, start, end) that cover each text of at least `length` bytes that equals one with a smaller id."""
+    held = texts.where("id is not null").select("id", F.octet_length("text").cast("long").alias("end"), F.sha2("text", 256).alias("digest")).where(F.col("end") >= length)
+    first = held.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("copies")).where("copies > 1")
+    return held.join(first, "digest").where("id != first").select("id", F.lit(0).cast("long").alias("start"), "end")
+
+
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 100,
                    whole_characters: bool = False, carry: Sequence[str] = (), frequent: int = FREQUENT,
                    block: int = BLOCK) -> DataFrame:
     """One row (id, kept binary, removed) per row of `docs`: what is left of its UTF-8 bytes, and the [start, end) cut out.
 
-    `length` is at least 32; `frequent` and `block` bound memory and don't change the result.  Null texts count as empty, and texts shorter than
+    `length` is at least 20; `frequent` and `block` bound memory and don't change the result.  Null texts count as empty, and texts shorter than
     `length` stay whole.  An id names one text: rows that repeat both are one text
     and get the same result.  Texts without an id stay whole and remove nothing.
     With `whole_characters`, the bytes of a character stay or go together.  Columns
@@ -214,7 +222,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     often = runs.groupBy("sample").agg(F.count("*").alias("times")).where("times > 1")
     recurring = (runs.join(often, "sample")
                  .groupBy("id").agg(F.collect_set(F.struct("sample", "at", "size", (F.col("times") > frequent).alias("frequent"))).alias("runs")))
+    copies = _copies(texts, length)
+    recurring = recurring.join(copies, "id", "left_anti")
     spans = (_repeats(_passages(texts.join(recurring, "id", "left"), length, block), length, block)
-             .groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
+             .union(copies).groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
     rows = texts if not carry else docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.struct(*carry).alias("row"))
     return _cut(rows.join(spans, "id", "left"), whole_characters)
