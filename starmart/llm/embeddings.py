@@ -23,7 +23,7 @@ from starmart.llm.stored import stored
 from starmart.llm.tiles import tiled
 
 MAX_SAMPLE = 16_384  # vectors that centres and codes are fitted on
-LISTS = 64
+MAX_LISTS = 4096  # a quarter of the root of the number of vectors, up to this
 SUBSPACES = 8
 CODES = 64
 TILE = 8192  # rows of one list that meet in a task
@@ -55,8 +55,8 @@ class Quantiser:
     codes: list[np.ndarray]
 
     @classmethod
-    def fit(cls, unit: np.ndarray) -> "Quantiser":
-        centres = _centres(unit, LISTS)
+    def fit(cls, unit: np.ndarray, lists: int) -> "Quantiser":
+        centres = _centres(unit, lists)
         rest = unit - centres[_squares(unit, centres).argmin(axis=1)]
         return cls(centres, [_centres(part, CODES) for part in np.array_split(rest, min(SUBSPACES, unit.shape[1]), axis=1)])
 
@@ -127,12 +127,13 @@ def _links(distinct: DataFrame, cosine: float) -> DataFrame:
     by_size: dict[int, list] = {}
     for (vector,) in sample:
         by_size.setdefault(len(vector), []).append(vector)
-    quantisers = {size: Quantiser.fit(_unit(np.array(held))) for size, held in by_size.items()}
+    lists = min(MAX_LISTS, 1 + int(distinct.count() ** 0.5 / 4))
+    quantisers = {size: Quantiser.fit(_unit(np.array(held)), lists) for size, held in by_size.items()}
 
     def quantiser(size: int) -> Quantiser:
         """Sizes that the sample lacks get one list with its centre and codes at zero."""
         if size not in quantisers:
-            quantisers[size] = Quantiser.fit(np.zeros((1, size)))
+            quantisers[size] = Quantiser.fit(np.zeros((1, size)), 1)
         return quantisers[size]
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
