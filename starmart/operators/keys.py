@@ -1,158 +1,55 @@
-"""Dense surrogate keys and size-checked dimension lookups.
-
-Two ways to number rows 1..N in a total order, both without moving the table
-into one task (an unpartitioned ``row_number()`` would):
-
-``bucketed_key`` - when the ordering starts with columns that split the rows
-    into ordered buckets (a source file and a block of its line numbers, or
-    the month of a date key).  One aggregation counts rows per bucket (a
-    table of at most a few rows per bucket), their running totals become
-    offsets, and a window partitioned by bucket numbers rows inside each
-    bucket.  Buckets are a pure function of the data, so any re-evaluation
-    (a retried task, a lost executor, a second action) gives the same keys,
-    and nothing is materialised.
-
-``dense_key`` - for any ordering: range partitioning, numbering inside each
-    partition, a reliable checkpoint (range bounds are sampled, so sizes and
-    rows must come from one evaluation), then per-partition offsets.
+"""Dense surrogate keys in source order, and size-checked broadcasts.
+
+An unpartitioned ``row_number()`` would sort a whole table in one task.  Here
+rows are numbered per bucket, for instance a source file and a block of its
+lines, and the buckets before it give each its first number.  Buckets and order
+are pure functions of the data, so a retried task, a lost executor or a second
+action gives the same keys, and nothing has to be stored in between.
 """
 
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.session import checkpoint_dir
 
-_PID = "__sm_pid"
-_POS = "__sm_pos"
-_OFF = "__sm_offset"
-_LOCAL_BITS = 33  # monotonically_increasing_id: partition index above bit 33
-
-# Lines per bucket of a positional key.  A bucket is numbered inside one task,
-# so this bounds the rows a task sorts (times the copies of a reloaded file).
-DEFAULT_LINE_BLOCK = 1_000_000
-
-# A bucket with more rows than this is numbered in pieces: its rows are split
-# by value and by the input partition they come from (see bucketed_key).
-HOT_BUCKET_ROWS = 20_000_000
-
-# Up to this many buckets the offsets are computed on the driver and
-# broadcast; beyond it a window over the bucket counts and a shuffled join
-# are used instead.
-MAX_COLLECTED_BUCKETS = 200_000
-
-
-@dataclass(frozen=True)
-class Keyed:
-    """A keyed table and its exact row count when known (else None)."""
-
-    df: DataFrame
-    rows: int | None
-
-
-def _cols(cs: list[Column | str]) -> list[Column]:
-    return [F.col(c) if isinstance(c, str) else c for c in cs]
-
-
-def _sort_key(values: tuple) -> tuple:
-    # Spark sorts ascending with nulls first; strings compare by code point.
-    return tuple((v is not None, v) for v in values)
+# Lines per bucket of a positional key.  One task sorts a bucket, spilling if it
+# must, so this bounds its rows (times the copies of a reloaded file).
+LINE_BLOCK = 1_000_000
 
 
 def bucketed_key(df: DataFrame, buckets: list[Column], order_by: list[Column | str],
-                 key_name: str, key_type: str = "bigint", hot_rows: int = HOT_BUCKET_ROWS) -> Keyed:
+                 key_name: str, key_type: str = "bigint") -> DataFrame:
     """Add ``key_name`` = 1..N in the order ``order_by``, placed first.
 
     ``buckets`` must be monotone in the ordering: every row of an earlier
     bucket (ascending, nulls first) comes before every row of a later one.
     ``order_by`` must order rows totally except for identical rows.
 
-    When a bucket holds more than ``hot_rows`` rows (for example a line
-    copied many times), rows are numbered in groups of equal ordering
-    values per input partition, so no task holds more than one input
-    split's share of a hot group.
-    """
-    names = [f"__sm_b{i}" for i in range(len(buckets))]
-    tagged = df.withColumns({n: b for n, b in zip(names, buckets)})
-    counts = tagged.groupBy(*names).agg(F.count(F.lit(1)).alias("__sm_n"))
-    spark = df.sparkSession
-    sample = counts.limit(MAX_COLLECTED_BUCKETS + 1).collect()
-    if len(sample) <= MAX_COLLECTED_BUCKETS:
-        ordered = sorted(sample, key=lambda r: _sort_key(tuple(r[n] for n in names)))
-        total, rows = 0, []
-        for r in ordered:
-            rows.append(tuple(r[n] for n in names) + (total,))
-            total += r["__sm_n"]
-        schema = counts.select(*names, F.lit(0).cast("long").alias(_OFF)).schema
-        offsets = F.broadcast(spark.createDataFrame(rows, schema))
-        known: int | None = total
-        hot = any(r["__sm_n"] > hot_rows for r in sample)
-    else:
-        hot = True
-        running = Window.orderBy(*[F.col(n).asc_nulls_first() for n in names]).rowsBetween(
-            Window.unboundedPreceding, -1)
-        offsets = counts.select(*names, F.coalesce(F.sum("__sm_n").over(running), F.lit(0)).alias(_OFF))
-        known = None
-    if hot:
-        # The input partition of each row, taken before any shuffle: a pure
-        # function of the input splits, used only to split groups of copies.
-        tagged = tagged.withColumn("__sm_src", F.spark_partition_id())
-    cond = [tagged[n].eqNullSafe(offsets[n]) for n in names]
-    joined = tagged.join(offsets, cond, "inner")
-    for n in names:
-        joined = joined.drop(offsets[n])
-    others = [c for c in df.columns if c != key_name]
-    if hot:
-        return Keyed(_numbered_in_groups(joined, names, order_by, key_name, key_type, others), known)
-    within = Window.partitionBy(*names).orderBy(*_cols(order_by))
-    key = (F.col(_OFF) + F.row_number().over(within)).cast(key_type).alias(key_name)
-    return Keyed(joined.select(key, *others), known)
-
-
-def _numbered_in_groups(rows: DataFrame, names: list[str], order_by: list[Column | str],
-                        key_name: str, key_type: str, others: list[str]) -> DataFrame:
-    """Number rows carrying their bucket offset, splitting groups of copies.
-
-    Rows equal in bucket and ordering values are copies.  They are counted per
-    input partition (``__sm_src``); a window over those counts, which
-    collapses copies, gives each (value, partition) group its offset inside
-    the bucket, and rows are numbered inside their group.  Each group holds at
-    most one input split's rows.
+    Only one row per value of the first bucket column meets in one task.
     """
-    order_names = [f"__sm_o{i}" for i in range(len(order_by))]
-    valued = rows.withColumns({n: c for n, c in zip(order_names, _cols(order_by))})
-    group = [*names, *order_names, "__sm_src"]
-    counts = valued.groupBy(*group).agg(F.count(F.lit(1)).alias("__sm_c"))
-    before = Window.partitionBy(*names).orderBy(*order_names, "__sm_src").rowsBetween(
-        Window.unboundedPreceding, -1)
-    counts = counts.withColumn("__sm_sub", F.coalesce(F.sum("__sm_c").over(before), F.lit(0))).drop("__sm_c")
-    cond = [valued[g].eqNullSafe(counts[g]) for g in group]
-    joined = valued.join(counts, cond, "inner")
-    for g in group:
-        joined = joined.drop(counts[g])
-    within = Window.partitionBy(*group).orderBy(*order_names)
-    key = (F.col(_OFF) + F.col("__sm_sub") + F.row_number().over(within)).cast(key_type).alias(key_name)
-    return joined.select(key, *others)
+    tagged = df.withColumn("__sm_bucket", F.struct(*[b.alias(f"b{i}") for i, b in enumerate(buckets)]))
+    counts = tagged.groupBy("__sm_bucket").agg(F.count("*").alias("__sm_n")).withColumn(
+        "__sm_outer", F.struct("__sm_bucket.b0"))
+    outer = counts.groupBy("__sm_outer").agg(F.sum("__sm_n").alias("__sm_rows"))
+    outer = outer.select("__sm_outer", (F.sum("__sm_rows").over(Window.orderBy("__sm_outer")) - F.col("__sm_rows")).alias("__sm_start"))
+    inner = F.sum("__sm_n").over(Window.partitionBy("__sm_outer").orderBy("__sm_bucket")) - F.col("__sm_n")
+    first = counts.withColumn("__sm_inner", inner).join(outer, "__sm_outer").select(
+        "__sm_bucket", (F.col("__sm_start") + F.col("__sm_inner")).alias("__sm_first"))
+    within = F.row_number().over(Window.partitionBy("__sm_bucket").orderBy(*order_by))
+    key = (F.col("__sm_first") + within).cast(key_type).alias(key_name)
+    return tagged.join(first, "__sm_bucket").select(key, *[c for c in df.columns if c != key_name])
 
 
 def positional_key(df: DataFrame, key_name: str, ties: list[Column | str] | None = None,
                    file_col: str = "src_file", line_col: str = "src_line",
-                   key_type: str = "bigint", block: int = DEFAULT_LINE_BLOCK,
-                   hot_rows: int = HOT_BUCKET_ROWS) -> Keyed:
+                   key_type: str = "bigint", block: int = LINE_BLOCK) -> DataFrame:
     """Dense key in source order: file (string order), then line, then ``ties``."""
-    buckets = [F.col(file_col), F.floor(F.col(line_col) / F.lit(block))]
-    order = [F.col(line_col), *_cols(ties or [])]
-    return bucketed_key(df, buckets, order, key_name, key_type, hot_rows)
-
-
-def materialise(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the session's checkpoint folder."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return bucketed_key(df, [F.col(file_col), F.floor(F.col(line_col) / F.lit(block))],
+                        [line_col, *(ties or [])], key_name, key_type)
 
 
 def written(df: DataFrame, label: str = "table") -> DataFrame:
@@ -161,42 +58,11 @@ def written(df: DataFrame, label: str = "table") -> DataFrame:
     Later plans scan the written files (column pruning, no recomputation) and
     a lost executor costs a re-read, not a re-run of the lineage.
     """
-    base = checkpoint_dir(df.sparkSession).rstrip("/")
-    path = f"{base}/starmart-tables/{label}-{uuid.uuid4().hex}"
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/starmart-tables/{label}-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def dense_key_keyed(df: DataFrame, order_by: list[Column | str], key_name: str,
-                    key_type: str = "bigint", num_partitions: int | None = None) -> Keyed:
-    """Dense key for an arbitrary total ordering (identical rows excepted)."""
-    cols = _cols(order_by)
-    n = num_partitions or max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    ranged = (df.repartitionByRange(n, *cols)
-                .sortWithinPartitions(*cols)
-                .withColumn(_PID, F.spark_partition_id())
-                .withColumn(_POS, F.monotonically_increasing_id()))
-    ranged = materialise(ranged)
-    sizes = dict((r[0], r[1]) for r in ranged.groupBy(_PID).count().collect())
-    total, offsets = 0, []
-    for pid in range(max(sizes, default=-1) + 1):
-        offsets.append(total)
-        total += sizes.get(pid, 0)
-    local = F.col(_POS) - F.shiftleft(F.col(_PID).cast("long"), _LOCAL_BITS)
-    if offsets:
-        offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col(_PID) + 1)
-    else:
-        offset = F.lit(0).cast("long")
-    key = (offset + local + F.lit(1)).cast(key_type).alias(key_name)
-    others = [c for c in df.columns if c != key_name]
-    return Keyed(ranged.select(key, *others), total)
-
-
-def dense_key(df: DataFrame, order_by: list[Column | str], key_name: str,
-              key_type: str = "bigint", num_partitions: int | None = None) -> DataFrame:
-    return dense_key_keyed(df, order_by, key_name, key_type, num_partitions).df
-
-
 def broadcast_row_limit(df: DataFrame, row_bytes: int = 64) -> int:
     """Largest row count worth broadcasting, from the session's broadcast threshold."""
     raw = str(df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")).strip().lower()
@@ -222,15 +88,3 @@ def small_side(dim: DataFrame, rows: int | None, row_bytes: int = 64) -> DataFra
     if rows is not None and rows <= broadcast_row_limit(dim, row_bytes):
         return F.broadcast(dim)
     return dim
-
-
-def lookup_key(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
-               columns: list[str], dim_rows: int | None = None) -> DataFrame:
-    """Inner lookup of dimension ``columns`` by exact natural-key equality.
-
-    Null matches null (``eqNullSafe``).  Unmatched fact rows are dropped and a
-    key listed k times in the dimension yields k rows, as an inner join does.
-    """
-    side = dim.select(F.col(dim_key).alias("__sm_lookup"), *columns)
-    side = small_side(side, dim_rows, row_bytes=48 + 16 * len(columns))
-    return fact.join(side, fact[fact_key].eqNullSafe(side["__sm_lookup"]), "inner").drop("__sm_lookup")

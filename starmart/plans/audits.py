@@ -306,8 +306,7 @@ select delay_days, lines, cast(lines as double) / cast(sum(lines) over () as dou
 
 def surrogate_keys_from_lines(lines: DataFrame) -> DataFrame:
     """line_sk 1..N over every line in source order, independent of partitioning."""
-    keyed = positional_key(lines.select("src_file", "src_line", "sale_id"), "line_sk", ties=["sale_id"])
-    return keyed.df
+    return positional_key(lines.select("src_file", "src_line", "sale_id"), "line_sk", ties=["sale_id"])
 
 
 def surrogate_keys(spark: SparkSession, root: str) -> DataFrame:

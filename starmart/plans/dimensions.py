@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starmart.functions.columns import full_name, premium_flag
 from starmart.functions.dates import MONTH_NAMES_PT, calendar_columns, to_day
 from starmart.operators.dedup import first_per_key, priority_union
-from starmart.operators.keys import Keyed, bucketed_key, positional_key
+from starmart.operators.keys import bucketed_key, positional_key
 
 SOURCE_ORDER = ["src_file", "src_line"]
 
@@ -48,36 +48,23 @@ def store_attributes(stores: DataFrame) -> DataFrame:
     )
 
 
-def _keyed_by_source(attrs: DataFrame, key: str) -> Keyed:
-    keyed = positional_key(attrs, key, key_type="int")
-    return Keyed(keyed.df.drop(*SOURCE_ORDER), keyed.rows)
-
-
-def build_dim_customer_keyed(customers: DataFrame) -> Keyed:
-    return _keyed_by_source(customer_attributes(customers), "customer_sk")
-
-
-def build_dim_product_keyed(products: DataFrame) -> Keyed:
-    return _keyed_by_source(product_attributes(products), "product_sk")
-
-
-def build_dim_store_keyed(stores: DataFrame) -> Keyed:
-    return _keyed_by_source(store_attributes(stores), "store_sk")
+def _keyed_by_source(attrs: DataFrame, key: str) -> DataFrame:
+    return positional_key(attrs, key, key_type="int").drop(*SOURCE_ORDER)
 
 
 def build_dim_customer(customers: DataFrame) -> DataFrame:
     """One row per customer master row: key, code, full name, copied attributes."""
-    return build_dim_customer_keyed(customers).df
+    return _keyed_by_source(customer_attributes(customers), "customer_sk")
 
 
 def build_dim_product(products: DataFrame) -> DataFrame:
     """One row per catalog row: key, code, copied attributes, premium flag."""
-    return build_dim_product_keyed(products).df
+    return _keyed_by_source(product_attributes(products), "product_sk")
 
 
 def build_dim_store(stores: DataFrame) -> DataFrame:
     """One row per store master row: key, code, copied attributes."""
-    return build_dim_store_keyed(stores).df
+    return _keyed_by_source(store_attributes(stores), "store_sk")
 
 
 def sale_days(lines: DataFrame) -> DataFrame:
@@ -118,15 +105,8 @@ def date_rows(calendar: DataFrame, lines: DataFrame,
     return kept.select(*DATE_COLUMNS, "source_rank")
 
 
-def build_dim_date_keyed(calendar: DataFrame, lines: DataFrame,
-                         month_names: tuple[str, ...] = MONTH_NAMES_PT) -> Keyed:
-    rows = date_rows(calendar, lines, month_names).drop("source_rank")
-    # Buckets are months of the key; there is one row per day at most.
-    return bucketed_key(rows, [F.floor(F.col("date_key") / F.lit(100))], ["date_key"],
-                        "date_sk", key_type="int")
-
-
 def build_dim_date(calendar: DataFrame, lines: DataFrame,
                    month_names: tuple[str, ...] = MONTH_NAMES_PT) -> DataFrame:
     """Supplied calendar plus sale days it lacks, keyed 1..N by ascending date_key."""
-    return build_dim_date_keyed(calendar, lines, month_names).df
+    rows = date_rows(calendar, lines, month_names).drop("source_rank")
+    return bucketed_key(rows, [F.floor(F.col("date_key") / F.lit(100))], ["date_key"], "date_sk", key_type="int")

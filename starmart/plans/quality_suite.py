@@ -8,12 +8,13 @@ the suite passes, raising one error that names every failed check otherwise.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import is_valid_iso_datetime
 from starmart.operators.quality import (
-    DataQualityError, check_foreign_key, check_not_null, check_nulls_and_foreign_keys, check_range, check_unique,
+    DataQualityError, check_foreign_key, check_not_null, check_range, check_unique,
     check_valid_text, ensure_quality, failed, numbered,
 )
 from starmart.plans.star import STAR_SQL, Star
@@ -24,41 +25,34 @@ LINE_COLUMNS = ["sale_id", "order_datetime", "store_id", "product_id", "customer
 FACT_NOT_NULL = ["sale_id", "date_sk", "store_sk", "product_sk", "customer_sk", "order_datetime"]
 
 
-def fact_for_checks(star: Star) -> DataFrame:
-    """Fact rows with their four surrogate keys (``sale_sk`` is not checked)."""
-    return star.lines(customer=["customer_sk"], product=["product_sk"],
-                      store=["store_sk"], date=["date_sk"])
-
-
 def star_checks(dim_customer: DataFrame, dim_product: DataFrame, dim_store: DataFrame,
                 dim_date: DataFrame, fact: DataFrame) -> DataFrame:
-    """The nine-row report for a star given as five tables.
-
-    The not-null check and the four foreign-key checks share one pass over
-    the fact.
-    """
-    nulls, keys = check_nulls_and_foreign_keys(fact, FACT_NOT_NULL, [
-        ("customer_sk", dim_customer, "customer_sk"),
-        ("product_sk", dim_product, "product_sk"),
-        ("store_sk", dim_store, "store_sk"),
-        ("date_sk", dim_date, "date_sk"),
-    ])
-    first = numbered([
+    """The nine-row report for a star given as five tables; each check is one pass over the columns it names."""
+    return numbered([
         check_unique(dim_customer, ["customer_code"]),
         check_unique(dim_product, ["product_code"]),
         check_unique(dim_store, ["store_code"]),
         check_unique(dim_date, ["date_key"]),
-        nulls,
+        check_not_null(fact, FACT_NOT_NULL),
+        check_foreign_key(fact, dim_customer, "customer_sk", "customer_sk"),
+        check_foreign_key(fact, dim_product, "product_sk", "product_sk"),
+        check_foreign_key(fact, dim_store, "store_sk", "store_sk"),
+        check_foreign_key(fact, dim_date, "date_sk", "date_sk"),
     ])
-    keys = keys.select((F.col("check_index") + 6).cast("int").alias("check_order"),
-                       "name", "passed", "violations", "details")
-    return first.unionByName(keys)
 
 
 def star_quality_report_from_star(star: Star) -> DataFrame:
-    star.prepare()
-    return star_checks(star.dim_customer, star.dim_product, star.dim_store, star.dim_date,
-                       fact_for_checks(star))
+    """The nine checks over a star, as finished rows.
+
+    The checked fact columns are kept while the checks run, so lines and
+    dimensions are joined once, and are released afterwards.
+    """
+    fact = star.resolved_fact.select(FACT_NOT_NULL).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        report = star_checks(star.dim_customer, star.dim_product, star.dim_store, star.dim_date, fact)
+        return report.sparkSession.createDataFrame(report.collect(), report.schema)
+    finally:
+        fact.unpersist()
 
 
 def star_quality_report(spark: SparkSession, root: str) -> DataFrame:

@@ -109,28 +109,32 @@ def round_trip_report(spark: SparkSession, tables: dict[str, DataFrame], curated
 # -- the refresh job ------------------------------------------------------------------
 
 def build_gated_star(bundle: dict[str, DataFrame]) -> Star:
-    """Validate timestamps, build the star and pass the nine-check gate, or raise."""
+    """Validate timestamps, join the fact once, and pass its stored rows through the nine-check gate, or raise."""
     star = Star(bundle)
     validate_timestamps(star.raw["receipt_lines"])
+    star.store_fact()
     ensure_quality(star_quality_report_from_star(star))
     return star
 
 
 def run_full_refresh(spark: SparkSession, root: str, raw_zone: str | None = None,
                      curated_zone: str | None = None, fmt: str = "parquet",
-                     raw_format: str = "parquet") -> DataFrame:
+                     raw_format: str = "parquet", calendar_zone: str | None = None,
+                     timestamp_format: str | None = None) -> DataFrame:
     """Read the raw zone, gate the star, publish five curated tables.
 
-    Returns one row per published table with the row count read back.
-    Nothing is written when validation or a check fails.
+    The calendar may come from a zone of its own, and sale times in a format of
+    their own.  Returns one row per published table with the row count read back.
+    Nothing is published when validation or a check fails, and the run fails if the
+    published fact holds another number of rows than the gate passed.
     """
     apply_recommended_conf(spark)
     paths = LakePaths(root, raw_zone=raw_zone, curated_zone=curated_zone)
-    # Inputs may have changed since an earlier run in this session: drop any
-    # cached copy of the raw zone so the star is built from the files as they are.
-    spark.catalog.refreshByPath(paths.raw)
-    star = build_gated_star(read_raw_bundle(spark, paths.raw, raw_format))
+    star = build_gated_star(read_raw_bundle(spark, paths.raw, raw_format, calendar_zone, timestamp_format))
     publish_tables(star.tables(), paths.curated, fmt)
+    gated, published = star.resolved_fact.count(), read_curated(spark, paths.curated, "fact_sales", fmt).count()
+    if gated != published:
+        raise RuntimeError(f"the gate passed {gated} fact rows, but {published} were published")
     return published_counts(spark, paths.curated, fmt)
 
 

@@ -2,9 +2,8 @@
 
 ``Star`` keeps the bound raw tables and builds each piece on first use:
 
-* the keyed dimensions (``dim_customer`` ... ``dim_date``), numbered once as
-  concurrent jobs and kept (persisted when within the broadcast bound, else
-  written once as Parquet), with an exact row count used to decide broadcasts;
+* the keyed dimensions (``dim_customer`` ... ``dim_date``); the row counts of
+  the master tables decide which of them are broadcast;
 * ``lines(...)``: every sale line resolved against the dimensions, carrying
   only the dimension columns a report asks for, without ``sale_sk``.  Reports
   that only count fact rows (``count(*)`` equals the distinct count of
@@ -14,18 +13,17 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.columns import gross_amount, net_amount
-from starmart.functions.dates import MONTH_NAMES_PT, date_key, to_day
-from starmart.operators.keys import Keyed, broadcast_row_limit, positional_key, small_side, written
+from starmart.functions.dates import MONTH_NAMES_PT, calendar_columns, date_key, to_day
+from starmart.operators.dedup import first_per_key
+from starmart.operators.keys import positional_key, small_side, written
 from starmart.plans import dimensions as D
-from starmart.sources.tables import bind_bundle, read_raw_bundle, typed_lines
+from starmart.sources.tables import bind_bundle, read_raw_bundle, read_table, typed_lines
 
 FACT_ORDER = ["src_file", "src_line", "customer_sk", "product_sk", "store_sk", "date_sk"]
 
@@ -43,6 +41,9 @@ LOOKUPS = {
 }
 
 
+MASTERS = {"customer": "customer_master", "product": "product_catalog", "store": "store_master"}
+
+
 def with_amounts(lines: DataFrame) -> DataFrame:
     """Add gross and net amounts, exact decimals to the cent."""
     gross = gross_amount("quantity", "unit_price")
@@ -59,19 +60,6 @@ def _pairs(wanted: Wanted) -> list[tuple[str, str]]:
     return [(w, w) if isinstance(w, str) else (w[0], w[1]) for w in (wanted or [])]
 
 
-def _kept(keyed: Keyed, label: str) -> Keyed:
-    """A keyed dimension computed once and reused by every later plan.
-
-    A dimension within the broadcast bound is persisted (no extra job; a lost
-    block is recomputed, and the keys come out identical because they are a
-    pure function of the inputs).  A larger one is written once as Parquet in
-    the checkpoint folder, so later scans prune columns and never re-run it.
-    """
-    if keyed.rows is not None and keyed.rows <= broadcast_row_limit(keyed.df):
-        return Keyed(keyed.df.persist(StorageLevel.MEMORY_AND_DISK), keyed.rows)
-    return Keyed(written(keyed.df, label), keyed.rows)
-
-
 class Star:
     """Lazily built star over a bundle of the five raw tables."""
 
@@ -94,77 +82,42 @@ class Star:
 
     # -- dimensions --------------------------------------------------------
     @cached_property
-    def dim_customer_keyed(self) -> Keyed:
-        if self._shared is not None:
-            return self._shared.dim_customer_keyed
-        return _kept(D.build_dim_customer_keyed(self.raw["customer_master"]), "dim_customer")
-
-    @cached_property
-    def dim_product_keyed(self) -> Keyed:
-        if self._shared is not None:
-            return self._shared.dim_product_keyed
-        return _kept(D.build_dim_product_keyed(self.raw["product_catalog"]), "dim_product")
-
-    @cached_property
-    def dim_store_keyed(self) -> Keyed:
-        if self._shared is not None:
-            return self._shared.dim_store_keyed
-        return _kept(D.build_dim_store_keyed(self.raw["store_master"]), "dim_store")
-
-    @cached_property
-    def dim_date_keyed(self) -> Keyed:
-        if self._shared is not None:
-            return self._shared.dim_date_keyed
-        return _kept(D.build_dim_date_keyed(self.raw["calendar_ref"], self.typed_lines, self.month_names), "dim_date")
-
-    @property
     def dim_customer(self) -> DataFrame:
-        return self.dim_customer_keyed.df
+        return self._shared.dim_customer if self._shared else D.build_dim_customer(self.raw["customer_master"])
 
-    @property
+    @cached_property
     def dim_product(self) -> DataFrame:
-        return self.dim_product_keyed.df
+        return self._shared.dim_product if self._shared else D.build_dim_product(self.raw["product_catalog"])
 
-    @property
+    @cached_property
     def dim_store(self) -> DataFrame:
-        return self.dim_store_keyed.df
+        return self._shared.dim_store if self._shared else D.build_dim_store(self.raw["store_master"])
 
-    @property
+    @cached_property
     def dim_date(self) -> DataFrame:
-        return self.dim_date_keyed.df
+        """The date dimension, held by the driver: it has one row per day, whatever the sales."""
+        if self._shared:
+            return self._shared.dim_date
+        built = D.build_dim_date(self.raw["calendar_ref"], self.typed_lines, self.month_names)
+        return built.sparkSession.createDataFrame(built.toArrow(), built.schema)
 
-    def prepare(self, names: tuple[str, ...] = ("customer", "product", "store", "date")) -> "Star":
-        """Build the named keyed dimensions at once, as concurrent Spark jobs.
-
-        Each dimension's numbering runs one small counting job; the
-        dimensions are independent, so their jobs are submitted together
-        from a few driver threads instead of one after another.
-        """
-        todo = [n for n in names if f"dim_{n}_keyed" not in self.__dict__]
-        if self._shared is not None:
-            self._shared.prepare(tuple(todo))
-            return self
-        if len(todo) > 1:
-            with ThreadPoolExecutor(max_workers=len(todo)) as pool:
-                list(pool.map(lambda n: getattr(self, f"dim_{n}_keyed"), todo))
-        return self
+    @cached_property
+    def master_rows(self) -> dict[str, int]:
+        """Rows of each master table, which decide what may be broadcast."""
+        if self._shared:
+            return self._shared.master_rows
+        return {name: self.raw[table].count() for name, table in MASTERS.items()}
 
     def with_lines(self, lines: DataFrame) -> "Star":
         """A star over other sale lines that shares this star's dimensions."""
         return Star({**self.raw, "receipt_lines": lines}, self.month_names, dimensions_of=self)
 
-    def _dimension(self, name: str, columns: list[str]) -> tuple[DataFrame, int | None]:
+    def _dimension(self, name: str, columns: list[str]) -> DataFrame:
         """The dimension side of a lookup: keyed only when its key is wanted."""
-        sk = LOOKUPS[name][2]
-        if sk in columns:
-            keyed = getattr(self, f"dim_{name}_keyed")
-            return keyed.df, keyed.rows
-        attrs = {
-            "customer": lambda: D.customer_attributes(self.raw["customer_master"]),
-            "product": lambda: D.product_attributes(self.raw["product_catalog"]),
-            "store": lambda: D.store_attributes(self.raw["store_master"]),
-        }[name]()
-        return attrs, None
+        if LOOKUPS[name][2] in columns:
+            return getattr(self, f"dim_{name}")
+        attributes = {"customer": D.customer_attributes, "product": D.product_attributes, "store": D.store_attributes}
+        return attributes[name](self.raw[MASTERS[name]])
 
     # -- fact --------------------------------------------------------------
     def resolve(self, lines: DataFrame, customer: Wanted = None, product: Wanted = None,
@@ -179,10 +132,9 @@ class Star:
         for name, wanted in (("customer", customer), ("product", product), ("store", store)):
             fact_key, code, _ = LOOKUPS[name]
             pairs = _pairs(wanted)
-            dim, rows = self._dimension(name, [n for n, _ in pairs])
-            side = dim.select(F.col(code).alias("__sm_code"),
-                              *[F.col(n).alias(a) for n, a in pairs])
-            side = small_side(side, rows, row_bytes=48 + 16 * len(pairs))
+            side = self._dimension(name, [n for n, _ in pairs]).select(
+                F.col(code).alias("__sm_code"), *[F.col(n).alias(a) for n, a in pairs])
+            side = small_side(side, self.master_rows[name], row_bytes=48 + 16 * len(pairs))
             out = out.join(side, out[fact_key].eqNullSafe(side["__sm_code"]), "inner").drop("__sm_code")
         return out
 
@@ -196,41 +148,52 @@ class Star:
         result keeps the line columns (typed ``order_datetime``), gross and net.
         Requested columns are names or ``(name, alias)`` pairs.
         """
-        keyed = [n for n, w in (("customer", customer), ("product", product), ("store", store))
-                 if LOOKUPS[n][2] in [x for x, _ in _pairs(w)]]
-        if [n for n, _ in _pairs(date) if n != "date_key"]:
-            keyed.append("date")
-        self.prepare(tuple(keyed))
-        out = self.typed_lines.withColumn("date_key", date_key(to_day("order_datetime")))
+        day = to_day("order_datetime")
+        out = self.typed_lines.withColumn("date_key", date_key(day)).where(F.col("date_key").isNotNull())
         out = self.resolve(out, customer, product, store)
-        date_pairs = [(n, a) for n, a in _pairs(date) if n != "date_key"]
-        if date_pairs:
-            keyed = self.dim_date_keyed
-            side = keyed.df.select(F.col("date_key").alias("__sm_day"),
-                                   *[F.col(n).alias(a) for n, a in date_pairs])
-            side = small_side(side, keyed.rows)
-            out = out.join(side, out["date_key"] == side["__sm_day"], "inner").drop("__sm_day")
-        else:
-            # Derived rows cover every sale day, so the date lookup drops only
-            # lines whose timestamp is null.
-            out = out.where(F.col("date_key").isNotNull())
-        return with_amounts(out)
+        return with_amounts(self._with_date(out, [(n, a) for n, a in _pairs(date) if n != "date_key"], day))
+
+    def _with_date(self, lines: DataFrame, wanted: list[tuple[str, str]], day: Column) -> DataFrame:
+        """Add date columns: the calendar's where it lists the day, else derived from the day itself.
+
+        Only ``date_sk`` needs the date dimension, which takes a pass over all lines.
+        """
+        if any(name == "date_sk" for name, _ in wanted):
+            side = self.dim_date.select(F.col("date_key").alias("__sm_day"), *[F.col(n).alias(a) for n, a in wanted])
+            return lines.join(side, lines["date_key"] == side["__sm_day"]).drop("__sm_day")
+        if not wanted:
+            return lines
+        calendar = self.raw["calendar_ref"].withColumn("full_date", F.col("full_date").cast("date"))
+        kept = first_per_key(calendar.select(*D.DATE_COLUMNS, *D.SOURCE_ORDER), ["date_key"], D.SOURCE_ORDER)
+        side = small_side(kept.select(F.col("date_key").alias("__sm_day"), F.struct(*D.DATE_COLUMNS).alias("__sm_listed")),
+                          self.calendar_rows, row_bytes=128)
+        derived = F.struct(*calendar_columns(day, self.month_names))
+        joined = lines.withColumn("__sm_derived", derived).join(side, F.col("date_key") == F.col("__sm_day"), "left")
+        value = lambda n: F.when(F.col("__sm_day").isNotNull(), F.col(f"__sm_listed.{n}")).otherwise(F.col(f"__sm_derived.{n}"))
+        return joined.withColumns({a: value(n) for n, a in wanted}).drop("__sm_day", "__sm_listed", "__sm_derived")
 
     @cached_property
-    def fact_keyed(self) -> Keyed:
+    def calendar_rows(self) -> int:
+        return self._shared.calendar_rows if self._shared else self.raw["calendar_ref"].count()
+
+    @cached_property
+    def resolved_fact(self) -> DataFrame:
+        """The fact without ``sale_sk``, with each row's source position."""
         resolved = self.lines(customer=["customer_sk"], product=["product_sk"],
                               store=["store_sk"], date=["date_sk"])
-        resolved = resolved.select(*[c for c in FACT_COLUMNS if c != "sale_sk"], "src_file", "src_line")
-        keyed = positional_key(resolved, "sale_sk", ties=FACT_ORDER[2:], key_type="bigint")
-        return Keyed(keyed.df.select(*FACT_COLUMNS), keyed.rows)
+        return resolved.select(*[c for c in FACT_COLUMNS if c != "sale_sk"], "src_file", "src_line")
+
+    def store_fact(self) -> "Star":
+        """Join lines and dimensions once: checks, numbering and publishing then read the stored rows."""
+        self.__dict__["resolved_fact"] = written(self.resolved_fact, "fact")
+        return self
 
-    @property
+    @cached_property
     def fact_sales(self) -> DataFrame:
-        return self.fact_keyed.df
+        return positional_key(self.resolved_fact, "sale_sk", ties=FACT_ORDER[2:]).select(*FACT_COLUMNS)
 
     def tables(self) -> dict[str, DataFrame]:
         """The five star tables in publication order."""
-        self.prepare()
         return {
             "dim_customer": self.dim_customer,
             "dim_product": self.dim_product,
@@ -239,16 +202,6 @@ class Star:
             "fact_sales": self.fact_sales,
         }
 
-    def row_counts(self) -> dict[str, int]:
-        """Exact row counts known from the numbering of each table."""
-        return {
-            "dim_customer": self.dim_customer_keyed.rows,
-            "dim_product": self.dim_product_keyed.rows,
-            "dim_store": self.dim_store_keyed.rows,
-            "dim_date": self.dim_date_keyed.rows,
-            "fact_sales": self.fact_keyed.rows,
-        }
-
 
 # Reference SQL (DuckDB) for the star, as common table expressions over the
 # five raw tables.  Reports append their own final SELECT to it.
@@ -316,15 +269,15 @@ fact_sales as (
 
 def customer_dimension(spark: SparkSession, root: str) -> DataFrame:
     """dim_customer built from the customer master under ``root``."""
-    return D.build_dim_customer(Star.from_root(spark, root).raw["customer_master"])
+    return D.build_dim_customer(read_table(spark, root, "customer_master"))
 
 
 def product_dimension(spark: SparkSession, root: str) -> DataFrame:
-    return D.build_dim_product(Star.from_root(spark, root).raw["product_catalog"])
+    return D.build_dim_product(read_table(spark, root, "product_catalog"))
 
 
 def store_dimension(spark: SparkSession, root: str) -> DataFrame:
-    return D.build_dim_store(Star.from_root(spark, root).raw["store_master"])
+    return D.build_dim_store(read_table(spark, root, "store_master"))
 
 
 def sale_day_attributes(spark: SparkSession, root: str) -> DataFrame:

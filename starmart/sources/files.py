@@ -8,6 +8,8 @@ extra columns are ignored; a missing declared column fails.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,26 +35,40 @@ def _csv_reader(spark: SparkSession, multi_line: bool):
             .option("encoding", "UTF-8"))
 
 
+def _first_lines(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The files of a CSV folder by their header line."""
+    start = spark.read.text(path).select(
+        "value", F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("at")).where("_metadata.file_block_start = 0")
+    headers = start.groupBy("file").agg(F.min_by("value", "at").alias("header"))
+    return {r["header"]: r["files"] for r in headers.groupBy("header").agg(F.collect_list("file").alias("files")).collect()}
+
+
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType,
                    null_tokens: tuple[str, ...] = DEFAULT_NULL_TOKENS,
                    multi_line: bool = False) -> DataFrame:
-    """Read CSV with a header, binding declared columns by name.
+    """Read CSV with headers, binding declared columns by name in every file.
 
-    ``multi_line`` allows quoted line breaks but makes each file one split,
-    so it is off by default.
+    Spark takes the column order of a folder from one file, so files are read
+    together only if their headers are equal.  ``multi_line`` allows quoted line
+    breaks but makes each file one split, so it is off by default.
     """
     # Strings only (no inference); an unquoted empty field reads as null and
     # the other tokens are mapped here.
-    text = _csv_reader(spark, multi_line).option("emptyValue", "").csv(path)
-    present = {c: c for c in text.columns}
-    missing = [f.name for f in schema.fields if f.name not in present]
+    reader = _csv_reader(spark, multi_line).option("emptyValue", "")
+    text = reader.csv(path)
+    groups = _first_lines(spark, path) if len(text.inputFiles()) > 1 else {}
+    parts = [reader.csv(files) for files in groups.values()] if len(groups) > 1 else [text]
+    return reduce(DataFrame.unionByName, [_bound(part, path, schema, null_tokens) for part in parts])
+
+
+def _bound(text: DataFrame, path: str, schema: T.StructType, null_tokens: tuple[str, ...]) -> DataFrame:
+    missing = [f.name for f in schema.fields if f.name not in text.columns]
     if missing:
         raise MissingColumnError(f"{path} lacks declared column(s): {', '.join(missing)}")
-    tokens = list(null_tokens)
     cols = []
     for f in schema.fields:
         raw = F.col(f"`{f.name}`")
-        value = F.when(raw.isin(tokens), F.lit(None).cast("string")).otherwise(raw) if tokens else raw
+        value = F.when(~raw.isin(list(null_tokens)), raw) if null_tokens else raw
         cols.append((value if isinstance(f.dataType, T.StringType) else value.cast(f.dataType)).alias(f.name))
     return text.select(*cols)
 

@@ -9,11 +9,11 @@ pushes filters into the Parquet reader.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starmart.functions.dates import parse_wall_clock
 from starmart.schemas import RAW_SCHEMAS
 
 RAW_TABLES: tuple[str, ...] = tuple(RAW_SCHEMAS)
@@ -58,41 +58,19 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
     return bind(df, schema, name)
 
 
-def spread(df: DataFrame, columns: tuple[str, ...] = ("src_file", "src_line")) -> DataFrame:
-    """Spread an input that arrives in fewer splits than the cluster has cores.
+def read_raw_bundle(spark: SparkSession, root: str, fmt: str = "parquet", calendar_root: str | None = None,
+                    timestamp_format: str | None = None) -> dict[str, DataFrame]:
+    """The five raw tables as a name-to-table bundle of lazy scans.
 
-    A single large file with one row group is one scan task, which would run
-    every per-line step (casts, lookups, partial aggregation) on one core.
-    Hashing on the source position is deterministic on retry without the
-    sort a round-robin spread needs.  Large inputs already have many splits
-    and pass through unchanged.  The kept copy is shared by every plan over
-    the same files in the session; after the files change, call
-    ``spark.catalog.refreshByPath`` (the full refresh does) to drop it.
+    The calendar may lie in a location of its own.  ``timestamp_format`` is the
+    pattern of ``order_datetime`` where it isn't ISO text; text in another format
+    fails the run.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        # Under-split means at most ``cores`` splits of input, so the spread
-        # copy is bounded; it is kept so later passes skip the one-task scan.
-        # Equal plans share one cached copy, and a lost block is recomputed.
-        spread_df = df.repartition(cores, *columns)
-        if spread_df.storageLevel != StorageLevel.NONE:
-            return spread_df
-        kept = spread_df.persist(StorageLevel.MEMORY_AND_DISK)
-        # Fill the copy now, with one scan, before concurrent stages of a
-        # later plan each start their own scan of the input.
-        kept.count()
-        return kept
-    return df
-
-
-def read_raw_bundle(spark: SparkSession, root: str, fmt: str = "parquet") -> dict[str, DataFrame]:
-    """The five raw tables under ``root`` as a name-to-table bundle.
-
-    The sale lines, the one table that grows by millions of rows per night,
-    are spread over the cluster's cores when they arrive under-split.
-    """
-    bundle = {name: read_table(spark, root, name, fmt) for name in RAW_TABLES}
-    bundle["receipt_lines"] = spread(bundle["receipt_lines"])
+    bundle = {name: read_table(spark, root, name, fmt) for name in RAW_TABLES if name != "calendar_ref"}
+    bundle["calendar_ref"] = read_table(spark, calendar_root or root, "calendar_ref", fmt)
+    if timestamp_format:
+        wall_clock = parse_wall_clock("order_datetime", timestamp_format).cast("string")
+        bundle["receipt_lines"] = bundle["receipt_lines"].withColumn("order_datetime", F.translate(wall_clock, " ", "T"))
     return bundle
 
 

@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmart.functions.dates import date_key, to_day
 from starmart.operators.dedup import first_per_key
+from starmart.operators.keys import small_side
 from starmart.plans.star import Star, with_amounts
 from starmart.schemas import RECEIPT_LINES
 from starmart.sources.tables import typed_lines
@@ -65,7 +66,7 @@ def resolved_stream(star: Star, lines: DataFrame) -> DataFrame:
     day = to_day("order_datetime")
     typed = typed.withColumn("date_key", date_key(day)).withColumn("__sm_day", day)
     resolved = star.resolve(typed).where(F.col("date_key").isNotNull())
-    cal = F.broadcast(calendar_days(star.raw["calendar_ref"]))
+    cal = small_side(calendar_days(star.raw["calendar_ref"]), star.calendar_rows)
     joined = resolved.join(cal, resolved["date_key"] == cal["__sm_cal_key"], "left")
     joined = joined.withColumn("full_date", F.coalesce("__sm_cal_date", "__sm_day"))
     return with_amounts(joined)

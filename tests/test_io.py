@@ -80,3 +80,11 @@ def test_same_multiset_counts_copies(spark):
     b = spark.createDataFrame([(1, None), (2, "x"), (2, "x")], "k int, v string")
     assert same_multiset(a, a).first().equal
     assert not same_multiset(a, b).first().equal
+
+
+def test_csv_columns_bind_by_name_in_every_file(spark, scratch):
+    schema = T.StructType([T.StructField("first", T.StringType()), T.StructField("last", T.StringType()), T.StructField("n", T.IntegerType())])
+    for mode, order in (("overwrite", ["first", "last", "n"]), ("append", ["n", "last", "extra", "first"])):
+        rows = spark.createDataFrame([("Ana", "Lima", 7, "x")], "first string, last string, n int, extra string").select(order)
+        rows.write.mode(mode).option("header", True).csv(f"{scratch}/people")
+    assert [tuple(r) for r in read_csv_table(spark, f"{scratch}/people", schema).collect()] == [("Ana", "Lima", 7)] * 2

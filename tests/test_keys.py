@@ -1,11 +1,13 @@
-"""Dense keys and lookups."""
+"""Dense keys."""
 
 from __future__ import annotations
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from starmart.operators.keys import bucketed_key, dense_key_keyed, lookup_key, positional_key
+from starmart.operators.keys import bucketed_key, positional_key
+from starmart.plans.star import Star
+from tests.helpers import bundle, customer, product, sale, store
 
 
 def _positions(spark, n_files=7, lines_per_file=50, copies_every=9):
@@ -25,56 +27,50 @@ def test_positional_key_equals_row_number_for_any_partitioning(spark):
     for parts in (1, 3, 11):
         shuffled = df.repartition(parts, F.rand(seed=parts))
         keyed = positional_key(shuffled, "k", ties=["v"], block=7)
-        got = {(r.src_file, r.src_line, r.v, r.k) for r in keyed.df.collect()}
+        got = {(r.src_file, r.src_line, r.v, r.k) for r in keyed.collect()}
         assert got == expected
-        assert keyed.rows == df.count()
 
 
 def test_keys_are_dense_and_first(spark):
     keyed = positional_key(_positions(spark, 3, 20), "line_sk", block=4)
-    assert keyed.df.columns[0] == "line_sk"
-    ks = sorted(r[0] for r in keyed.df.select("line_sk").collect())
+    assert keyed.columns[0] == "line_sk"
+    ks = sorted(r[0] for r in keyed.select("line_sk").collect())
     assert ks == list(range(1, len(ks) + 1))
 
 
 def test_empty_input_gets_no_keys(spark):
     empty = spark.createDataFrame([], "src_file string, src_line long")
     keyed = positional_key(empty, "k")
-    assert keyed.rows == 0 and keyed.df.count() == 0
+    assert keyed.count() == 0
 
 
 def test_bucketed_key_by_month(spark):
     days = spark.createDataFrame([(20240101 + i,) for i in range(20)] + [(20240301,), (20231231,)], "date_key int")
     keyed = bucketed_key(days, [F.floor(F.col("date_key") / 100)], ["date_key"], "date_sk", "int")
-    got = [r.date_key for r in keyed.df.orderBy("date_sk").collect()]
+    got = [r.date_key for r in keyed.orderBy("date_sk").collect()]
     assert got == sorted(got)
-    assert [r.date_sk for r in keyed.df.orderBy("date_sk").collect()] == list(range(1, 23))
-
-
-def test_dense_key_for_arbitrary_order(spark):
-    df = spark.createDataFrame([(i % 13, i) for i in range(200)], "a int, b int")
-    keyed = dense_key_keyed(df, [F.col("a").desc(), "b"], "k", num_partitions=4)
-    rows = keyed.df.orderBy("k").collect()
-    assert [(r.a, r.b) for r in rows] == sorted([(r.a, r.b) for r in rows], key=lambda t: (-t[0], t[1]))
-    assert keyed.rows == 200
-
-
-def test_lookup_null_matches_null_and_repeats_multiply(spark):
-    fact = spark.createDataFrame([("K1", 1), (None, 2), ("k1", 3), ("K9", 4)], "code string, v int")
-    dim = spark.createDataFrame([("K1", 10), ("K1", 11), (None, 12)], "code string, sk int")
-    out = lookup_key(fact, dim, "code", "code", ["sk"], dim_rows=3)
-    assert sorted((r.v, r.sk) for r in out.collect()) == [(1, 10), (1, 11), (2, 12)]
-
-
-def test_hot_groups_of_copies_are_numbered_in_pieces(spark):
-    rows = [("f0.csv", line, f"v{line}") for line in range(1, 30)]
-    rows += [("f0.csv", 7, "v7")] * 400  # one line reloaded many times
-    rows += [("f1.csv", 1, "w1")] * 50
-    df = spark.createDataFrame(rows, "src_file string, src_line long, v string").repartition(6, F.rand(seed=3))
-    expected = sorted((r.src_file, r.src_line, r.v, r.k) for r in df.withColumn(
-        "k", F.row_number().over(Window.orderBy("src_file", "src_line", "v"))).collect())
-    keyed = positional_key(df, "k", ties=["v"], hot_rows=10)
-    got = sorted((r.src_file, r.src_line, r.v, r.k) for r in keyed.df.collect())
-    assert got == expected
-    plan = keyed.df._jdf.queryExecution().executedPlan().toString()
-    assert "__sm_src" in plan
+    assert [r.date_sk for r in keyed.orderBy("date_sk").collect()] == list(range(1, 23))
+
+
+def test_written_fact_keeps_every_row_past_shuffled_joins(spark, scratch):
+    """Many copies of one line, every join shuffled, and partitions that are re-planned at run time."""
+    lines = [sale(i, cid=f"C{i % 3}", file=f"f{i % 4}.csv") for i in range(300)] + [sale(7, cid="C1", file="f3.csv")] * 900
+    raw = bundle(spark, customers=[customer(f"C{i}", i) for i in range(3)], products=[product("P1", 1)], stores=[store("S1", 1)], lines=lines)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+                "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        Star(raw).fact_sales.repartition(5, F.rand(seed=1)).write.parquet(f"{scratch}/fact")
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v) if v is not None else spark.conf.unset(k)
+    keys = sorted(r[0] for r in spark.read.parquet(f"{scratch}/fact").select("sale_sk").collect())
+    assert keys == list(range(1, len(lines) + 1))
+
+
+def test_null_buckets_come_first(spark):
+    rows = [(None, 5), ("a", None), ("a", 1), (None, None), ("", 2)]
+    keyed = positional_key(spark.createDataFrame(rows, "src_file string, src_line long"), "k").orderBy("k").collect()
+    assert [tuple(r) for r in keyed] == [(1, None, None), (2, None, 5), (3, "", 2), (4, "a", None), (5, "a", 1)]

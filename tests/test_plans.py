@@ -6,7 +6,7 @@ import pytest
 
 from tests.conftest import sf_dir
 from starmart.plans import reports
-from starmart.plans.star import Star
+from starmart.plans.star import Star, customer_dimension
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 
@@ -26,18 +26,25 @@ def test_reports_run_without_python_udfs(star, name):
     assert not any(node in plan for node in PYTHON_NODES)
 
 
+def _scanned(df) -> dict[str, list[str]]:
+    """Columns that each Parquet scan of a plan reads, by its file."""
+    plan, found = df._jdf.queryExecution().sparkPlan(), {}
+    leaves = plan.collectLeaves()
+    for i in range(leaves.size()):
+        leaf = leaves.apply(i)
+        if leaf.getClass().getSimpleName() == "FileSourceScanExec":
+            name = leaf.relation().location().rootPaths().head().getName()
+            found.setdefault(name, []).extend(leaf.requiredSchema().fieldNames())
+    return found
+
+
 def test_line_scan_reads_only_needed_columns(star):
-    plan = reports.sales_daily_channel_from_star(star)._jdf.queryExecution().executedPlan().toString()
-    scans = [line for line in plan.splitlines() if "receipt_lines" in line and "ReadSchema" in line]
-    assert scans
-    for scan in scans:
-        read = scan.split("ReadSchema:")[1]
-        assert "exported_at" not in read and "payment_type" not in read and "src_line" not in read
+    read = _scanned(reports.sales_daily_channel_from_star(star))["receipt_lines.parquet"]
+    assert set(read) == {"order_datetime", "store_id", "product_id", "customer_id", "quantity", "unit_price", "discount", "channel"}
 
 
-def test_fact_numbering_never_uses_a_single_partition(star):
-    plan = _plan(star.fact_sales)
-    assert "SinglePartition" not in plan
+def test_dimensions_read_their_own_master_only(spark):
+    assert set(_scanned(customer_dimension(spark, sf_dir("sf0.001")))) == {"customer_master.parquet"}
 
 
 def test_small_dimensions_are_broadcast(star):

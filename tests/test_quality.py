@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import bundle, customer, product, sale, store
 from starmart.operators.quality import (
-    DataQualityError, check_foreign_key, check_foreign_keys, check_not_null, check_unique, ensure_quality,
+    DataQualityError, check_foreign_key, check_not_null, check_unique, ensure_quality,
     numbered,
 )
 from starmart.plans.quality_suite import gate_failures, star_quality_report_from_star, transform_to_star_schema
@@ -43,15 +43,17 @@ def test_foreign_key_null_counts_once_and_last(spark):
     assert (r.violations, r.details) == (3, "a, b, null")
 
 
-def test_many_foreign_keys_in_one_pass_agree_with_single_checks(spark):
+def test_null_foreign_key_is_missing(spark):
     fact = spark.createDataFrame([(1, 7), (2, None), (3, 8), (9, 8)], "a int, b int")
-    da = spark.createDataFrame([(1,), (2,)], "k int")
-    db = spark.createDataFrame([(7,), (8,)], "k int")
-    multi = {r.name: (r.violations, r.details) for r in check_foreign_keys(fact, [("a", da, "k"), ("b", db, "k")]).collect()}
-    single_a = check_foreign_key(fact, da, "a", "k").first()
-    single_b = check_foreign_key(fact, db, "b", "k").first()
-    assert multi["fk:a->k"] == (single_a.violations, single_a.details) == (2, "3, 9")
-    assert multi["fk:b->k"] == (single_b.violations, single_b.details) == (1, "null")
+    first = check_foreign_key(fact, spark.createDataFrame([(1,), (2,)], "k int"), "a", "k").first()
+    second = check_foreign_key(fact, spark.createDataFrame([(7,), (8,)], "k int"), "b", "k").first()
+    assert (first.violations, first.details, second.violations, second.details) == (2, "3, 9", 1, "null")
+
+
+def test_reports_leave_nothing_cached(spark):
+    for _ in range(3):
+        star_quality_report_from_star(Star(_star_bundle(spark))).collect()
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == 0
 
 
 def test_not_null_details_in_argument_order(spark):
@@ -106,18 +108,3 @@ def test_invalid_timestamp_fails_before_build(spark):
     raw = _star_bundle(spark, lines=[sale(1), sale(2, ts="2024-02-30T10:00:00")])
     with pytest.raises(DataQualityError, match="timestamp:order_datetime: 2024-02-30T10:00:00"):
         transform_to_star_schema(raw)
-
-
-def test_one_pass_nulls_and_keys_agree_with_separate_checks(spark):
-    from starmart.operators.quality import check_nulls_and_foreign_keys
-    fact = spark.createDataFrame([("s1", 1, 7), (None, None, 8), ("s3", 3, None), (None, 9, 9), ("s5", 9, 7)],
-                                 "sale_id string, a int, b int")
-    da = spark.createDataFrame([(1,), (3,)], "k int")
-    db = spark.createDataFrame([(7,), (8,)], "k int")
-    checks = [("a", da, "k"), ("b", db, "k")]
-    nulls, keys = check_nulls_and_foreign_keys(fact, ["sale_id", "a", "b"], checks)
-    assert tuple(nulls.first()) == tuple(check_not_null(fact, ["sale_id", "a", "b"]).first())
-    got = {r.name: (r.violations, r.details) for r in keys.collect()}
-    assert got["fk:a->k"] == tuple(check_foreign_key(fact, da, "a", "k").select("violations", "details").first())
-    assert got["fk:b->k"] == tuple(check_foreign_key(fact, db, "b", "k").select("violations", "details").first())
-    assert got["fk:a->k"] == (2, "9, null") and got["fk:b->k"] == (2, "9, null")
