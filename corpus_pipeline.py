@@ -30,9 +30,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages of 100 bytes or more that appeared before; a document of which nothing is left is dropped."""
-    left = repeats.remove_repeats(docs, length=100, whole_characters=True, carry=docs.columns)
-    text = F.when(F.size("removed") == 0, F.col("row.text")).otherwise(F.col("kept").cast("string"))
-    changed = {"text": text, "n_chars": F.when(F.size("removed") == 0, F.col("row.n_chars")).otherwise(F.char_length(text).cast("long"))}
+    rest = [c for c in docs.columns if c != "text"]
+    left = repeats.remove_repeats(docs.withColumn("_missing", F.col("text").isNull()), length=100, whole_characters=True, carry=[*rest, "_missing"])
+    text = F.when(~F.col("row._missing"), F.col("kept").cast("string"))
+    length = F.when(F.size("removed") > 0, F.char_length(text).cast("long")).otherwise(F.col("row.n_chars"))
+    changed = {"text": text, "n_chars": length}
     return left.where((F.size("removed") == 0) | (F.octet_length("kept") > 0)).select(
         *(changed.get(c, F.col(f"row.{c}")).alias(c) for c in docs.columns))
 
