@@ -28,7 +28,8 @@ from pyspark.sql import types as T
 
 SAMPLE = 20  # bytes of a sample
 FREQUENT = 50_000  # occurrences of a sample from which on each passage around it has its own bucket
-BLOCK = 4 << 20  # bytes of passages that are sorted at a time
+BLOCK = 1 << 20  # bytes of passages that are hashed or sorted at a time
+ROWS = 500  # texts that become Python objects at a time
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -71,9 +72,14 @@ def sampled_runs(data: np.ndarray, length: int, block: int = BLOCK) -> Iterator[
         yield least[starts].view(np.int64), starts + low, sizes
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from (batch.slice(low, ROWS) for low in range(0, batch.num_rows, ROWS))
+
+
 def _runs(docs: DataFrame, length: int, block: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             parts = [(sample, np.full(len(sample), doc), at, size)
                      for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist())
                      if doc is not None and text is not None
@@ -88,7 +94,7 @@ def _runs(docs: DataFrame, length: int, block: int) -> DataFrame:
 def _passages(found: DataFrame, length: int, block: int) -> DataFrame:
     """The bytes of the runs in `found` (id, text, runs), by the bucket in which they are sorted."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             rows, held = [], 0
             for doc, text, runs in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist(), batch.column(2).to_pylist()):
                 for r in runs or ():
