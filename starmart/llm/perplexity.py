@@ -130,7 +130,8 @@ def judged(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id", text
     any trusted text, everything is kept.
     """
     ids = trusted_ids.select(F.col(id_col).cast("long").alias("id")).distinct()
-    model = fit(docs.join(ids, F.col(id_col) == ids["id"], "left_semi"), text_col)
+    # The ids grow with the corpus, so this join shuffles at every size.
+    model = fit(docs.join(ids.hint("merge"), F.col(id_col) == ids["id"], "left_semi"), text_col)
     scored = stored(perplexities(docs, model, id_col, text_col, lang_col), "perplexities")
     trusted = scored.join(ids, "id", "left_semi")
     cut = lambda rows: rows.agg(F.percentile_approx("perplexity", quantile, 10_000).alias("limit"))
