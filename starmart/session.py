@@ -7,8 +7,11 @@ for, and ``checkpoint_dir`` resolves where lineage is cut.
 
 from __future__ import annotations
 
+import atexit
 import tempfile
+import uuid
 
+from py4j.protocol import Py4JError
 from pyspark.sql import SparkSession
 
 # Settings the jobs are designed for.  AQE re-plans joins from measured sizes,
@@ -79,12 +82,21 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def fresh_workspace(spark: SparkSession, label: str = "run") -> str:
-    """A new, empty folder for one job run, under the session's checkpoint folder.
+    """A new folder name for one job run, under the session's checkpoint folder.
 
     The checkpoint folder is the shared location the cluster names, so the
-    workspace is visible to every executor.
+    workspace is visible to every executor.  What a run leaves there is removed
+    when its Python process ends.
     """
-    import uuid
-
-    base = checkpoint_dir(spark).rstrip("/")
-    return f"{base}/starmart-runs/{label}-{uuid.uuid4().hex[:12]}"
+    path = f"{checkpoint_dir(spark).rstrip('/')}/starmart-runs/{label}-{uuid.uuid4().hex[:12]}"
+    atexit.register(_remove, spark.sparkContext._jvm, path)
+    return path
+
+
+def _remove(jvm, path: str) -> None:
+    """Delete a folder made by ``fresh_workspace``; a JVM that has ended leaves it to its owner."""
+    try:
+        folder = jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(jvm.org.apache.hadoop.conf.Configuration()).delete(folder, True)
+    except (Py4JError, OSError):
+        pass
