@@ -237,9 +237,11 @@ def warehouse_daily_channel_view(spark: SparkSession, raw_root: str) -> DataFram
 WAREHOUSE_DAILY_CHANNEL_VIEW_SQL = SALES_DAILY_CHANNEL_SQL
 
 
-def write_bucketed_fact(fact: DataFrame, table: str, buckets: int = 16) -> None:
+def write_bucketed_fact(fact: DataFrame, table: str, buckets: int | None = None) -> None:
     """Write the fact bucketed by ``store_sk``, the warehouse distribution key.
 
+    There are as many buckets as the session has shuffle partitions, unless given.
+
     Before the write, rows are range-partitioned on (bucket id, salt): the
     bucket id is the one Spark's bucketing computes, and the salt (from
     ``sale_sk``) splits a bucket over several tasks.  Each task then writes
@@ -247,6 +249,7 @@ def write_bucketed_fact(fact: DataFrame, table: str, buckets: int = 16) -> None:
     is spread over many tasks instead of one.
     """
     target = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = buckets or target
     per_bucket = max(1, -(-target // buckets))
     bucket_id = F.pmod(F.hash("store_sk"), F.lit(buckets))
     salt = F.pmod(F.xxhash64("sale_sk"), F.lit(per_bucket))
@@ -261,7 +264,7 @@ def store_totals(fact: DataFrame) -> DataFrame:
                                         F.sum("net_amount").cast("decimal(22,2)").alias("total_net_amount"))
 
 
-def fact_store_bucketed(spark: SparkSession, raw_root: str, buckets: int = 16) -> DataFrame:
+def fact_store_bucketed(spark: SparkSession, raw_root: str, buckets: int | None = None) -> DataFrame:
     schema_name, location = _fresh_schema(spark, "bucketed")
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema_name}` LOCATION '{location}'")
     table = f"`{schema_name}`.`fact_sales`"
