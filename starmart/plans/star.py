@@ -290,7 +290,8 @@ def date_dimension(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sales_fact(spark: SparkSession, root: str) -> DataFrame:
-    return Star.from_root(spark, root).fact_sales
+    """fact_sales of the raw tables under ``root``, joined once and then numbered."""
+    return Star.from_root(spark, root).store_fact().fact_sales
 
 
 DIM_CUSTOMER_SQL = STAR_SQL + "select * from dim_customer"
