@@ -96,7 +96,7 @@ def _passages(found: DataFrame, length: int, block: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
             rows, held = [], 0
-            for doc, text, runs in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist(), batch.column(2).to_pylist()):
+            for doc, text, runs in zip(batch.column("id").to_pylist(), batch.column("text").cast(pa.binary()).to_pylist(), batch.column("runs").to_pylist()):
                 for r in runs or ():
                     part = text[r["at"]:r["at"] + r["size"] + length - 1]
                     if r["frequent"]:
@@ -230,7 +230,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                  .groupBy("id").agg(F.collect_set(F.struct("sample", "at", "size", (F.col("times") > frequent).alias("frequent"))).alias("runs")))
     copies = _copies(texts, length)
     recurring = recurring.join(copies, "id", "left_anti")
-    spans = (_repeats(_passages(texts.join(recurring, "id", "left"), length, block), length, block)
-             .union(copies).groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
+    # Both joins take the same columns, so Spark shuffles the texts once for the two.
     rows = texts if not carry else docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.struct(*carry).alias("row"))
+    spans = (_repeats(_passages(rows.join(recurring, "id", "left"), length, block), length, block)
+             .union(copies).groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
     return _cut(rows.join(spans, "id", "left"), whole_characters)
