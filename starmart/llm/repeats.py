@@ -8,7 +8,8 @@ the order of all suffixes by their first `length` bytes, and that is built in bl
    passage.  Equal passages hold the same sample at the same place, as with a
    difference cover, but about one position in 40 suffices, as content chooses it.
 2. The sample is ranked first.  Suffixes whose sample occurs only once can't repeat
-   and are dropped, which is most of them.
+   and are dropped, which is most of them.  A short unit written many times repeats
+   within one run of suffixes with the same sample, so such runs stay, too.
 3. The other suffixes are dealt to buckets by their sample and sorted one bounded
    block of buckets at a time.  The first of equal passages stays.
 
@@ -59,17 +60,24 @@ def _least(values: np.ndarray, size: int) -> np.ndarray:
     return np.minimum(least[:out], least[size - span:size - span + out])
 
 
-def sampled_runs(data: np.ndarray, length: int, block: int = BLOCK) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """(sample, start, passages): runs of successive passages with the same sample, at most as many as share one by chance."""
+def sampled_runs(data: np.ndarray, length: int, block: int = BLOCK) -> Iterator[tuple[np.ndarray, ...]]:
+    """(sample, start, passages, periodic): runs of successive passages with the same sample, at most as many as share one by chance.
+
+    Passages of one run can be equal only where it is `periodic`: the text then repeats
+    itself from the first of them past the start of the run's last passage, so the
+    bytes there also occur earlier in the run.
+    """
     most = length - SAMPLE + 1
     for low in range(0, len(data) - length + 1, block):
-        least = _least(_hashes(data[low:low + block + length - 1], SAMPLE), most)
+        hashes = _hashes(data[low:low + block + length - 1], SAMPLE)
+        least = _least(hashes, most)
         starts = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
         sizes = np.diff(np.append(starts, len(least)))
         if sizes.max() > most:
             starts = np.union1d(starts, np.arange(0, len(least), most))
             sizes = np.diff(np.append(starts, len(least)))
-        yield least[starts].view(np.int64), starts + low, sizes
+        as_last = hashes[:len(least)] == np.repeat(hashes[starts + sizes - 1], sizes)
+        yield least[starts].view(np.int64), starts + low, sizes, np.add.reduceat(as_last, starts, dtype=np.int32) > 1
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,15 +88,15 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _runs(docs: DataFrame, length: int, block: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
-            parts = [(sample, np.full(len(sample), doc), at, size)
+            parts = [(sample, np.full(len(sample), doc), at, size, periodic)
                      for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist())
                      if doc is not None and text is not None
-                     for sample, at, size in sampled_runs(np.frombuffer(text, np.uint8), length, block)]
+                     for sample, at, size, periodic in sampled_runs(np.frombuffer(text, np.uint8), length, block)]
             if parts:
                 columns = [pa.array(np.concatenate(c)) for c in zip(*parts)]
-                yield pa.RecordBatch.from_arrays([*columns[:3], columns[3].cast(pa.int32())], names=["sample", "id", "at", "size"])
+                yield pa.RecordBatch.from_arrays([*columns[:3], columns[3].cast(pa.int32()), columns[4]], names=["sample", "id", "at", "size", "periodic"])
 
-    return docs.mapInArrow(run, "sample long, id long, at long, size int")
+    return docs.mapInArrow(run, "sample long, id long, at long, size int, periodic boolean")
 
 
 def _passages(found: DataFrame, length: int, block: int) -> DataFrame:
@@ -225,8 +233,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     runs = _runs(texts, length, block)
-    often = runs.groupBy("sample").agg(F.count("*").alias("times")).where("times > 1")
-    recurring = (runs.join(often, "sample")
+    often = runs.groupBy("sample").agg(F.count("*").alias("times"), F.max("periodic").alias("periodic")).where("times > 1 or periodic")
+    recurring = (runs.drop("periodic").join(often.drop("periodic"), "sample")
                  .groupBy("id").agg(F.collect_set(F.struct("sample", "at", "size", (F.col("times") > frequent).alias("frequent"))).alias("runs")))
     copies = _copies(texts, length)
     recurring = recurring.join(copies, "id", "left_anti")

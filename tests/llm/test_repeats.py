@@ -43,6 +43,19 @@ def test_removed_bytes_equal_a_full_search(spark, length, frequent, block):
         assert (bytes(r["kept"]), sum(end - start for start, end in r["removed"])) == wanted[r["id"]], r["id"]
 
 
+def test_short_units_that_repeat_in_one_short_text(spark):
+    """Each text writes its own unit of 1 to 80 bytes over and over, so no passage is found in another text."""
+    rng = random.Random(4)
+    docs = [(0, "a" * 150, "x")]
+    for i in range(1, 400):
+        unit = "".join(chr(rng.randint(0x21, 0x7E)) for _ in range(rng.randint(2, 80)))
+        docs.append((i, (unit * 91)[:rng.randint(101, 180)], "x"))
+    rows = repeats.remove_repeats(spark.createDataFrame(docs, "doc_id long, text string, at string")).collect()
+    wanted = expected(docs, 100)
+    assert wanted[0] == (b"a", 149) and len(rows) == len(docs)
+    assert {r["id"]: (bytes(r["kept"]), sum(end - start for start, end in r["removed"])) for r in rows} == wanted
+
+
 def test_missing_ids_and_empty_table(spark):
     docs = spark.createDataFrame([(None, "q" * 300), (1, "r" * 20)], "doc_id long, text string")
     assert sorted(len(r["kept"]) for r in repeats.remove_repeats(docs).collect()) == [20, 300]
