@@ -14,7 +14,7 @@ import base64
 import os
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -38,8 +38,8 @@ GROUP_ROWS = 2_000  # pieces of one length that one task numbers at a time
 class WordIds(dict):
     """Token ids of words with the space before them, as little-endian 32-bit integers.
 
-    They are worked out on first use.  Strings of special tokens inside a text
-    are ordinary text.
+    They are worked out on first use.  The name of a special token inside a text
+    stands for that token, as the vocabulary's tokenizer has it.
     """
 
     def __init__(self, folder: str):
@@ -47,10 +47,10 @@ class WordIds(dict):
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.encoding = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.robust = Tokenizer.from_file(os.path.join(folder, f"{VOCABULARY}.json"))
-        self.robust.encode_special_tokens = True
+        self.special = [token.content for token in self.robust.get_added_tokens_decoder().values()]
 
     def plain(self, text: str) -> bytes:
-        if LONG_SPACE.search(text):
+        if LONG_SPACE.search(text) or any(token in text for token in self.special):
             ids = self.robust.encode(text, add_special_tokens=False).ids
         else:
             ids = self.encoding.encode_ordinary(text)
@@ -63,19 +63,21 @@ class WordIds(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
-        if INNER_SPACE.search(text):
+        if INNER_SPACE.search(text) or any(token in text for token in self.special):
             return self.plain(text)
         first, *words = text.split(" ")
         return self.plain(first) + b"".join(map(self.__getitem__, words))
 
 
 def token_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 2048,
-                 end_id: int = 1, tokenizer_dir: str | None = None, keep_ids: bool = True) -> DataFrame:
+                 end_id: int = 1, tokenizer_dir: str | None = None, keep_ids: bool = True,
+                 short_first: bool = False) -> DataFrame:
     """Tokenise each text, end it with `end_id`, and cut it into pieces of at most `length` ids.
 
     One row per piece: id, start (ids before it in its text), length, ids_crc32 of
     its little-endian 32-bit ids, doc_tokens, and with `keep_ids` the ids
     themselves as binary.  A null text counts as empty: one piece with the end id.
+    The last piece of a text is the short one, or the first with `short_first`.
     """
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
 
@@ -86,8 +88,9 @@ def token_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             rows = []
             for doc, text in zip(*(c.to_pylist() for c in batch.columns)):
                 ids = words.encode(text or "") + end
-                for at in range(0, len(ids), 4 * length):
-                    part = ids[at:at + 4 * length]
+                rest = len(ids) % (4 * length) if short_first else 0
+                for at in range(rest - 4 * length if rest else 0, len(ids), 4 * length):
+                    part, at = ids[max(at, 0):at + 4 * length], max(at, 0)
                     rows.append((doc, at // 4, len(part) // 4, zlib.crc32(part), len(ids) // 4, part if keep_ids else None))
             columns = [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64()] * 5 + [pa.binary()])]
             if columns:
@@ -151,15 +154,17 @@ def ranked(pieces: DataFrame, histogram: DataFrame) -> DataFrame:
     return numbered.join(first, ["length", "group"]).withColumn("rank", F.col("rank") + F.col("first")).drop("group", "first")
 
 
-def packed(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
+def packed(pieces: DataFrame, capacity: int = 2048, patterns: Callable[[dict[int, int], int], list] = packing_patterns) -> DataFrame:
     """Add `sequence_id` and `offset` to pieces (id, start, length, ...) of 1 to `capacity` tokens.
 
+    `patterns` decides which lengths share a sequence, from their histogram.
+
     Sequences are filled from offset 0 without gaps.  `pieces` is read several
     times, so pass a stored table.  The driver sees only the histogram, which
     has at most `capacity` rows.  Equal rows get different slots.
     """
     histogram = pieces.groupBy("length").agg(F.count("*").alias("pieces"))
-    table = slots(packing_patterns({r["length"]: r["pieces"] for r in histogram.collect()}, capacity))
+    table = slots(patterns({r["length"]: r["pieces"] for r in histogram.collect()}, capacity))
     keys = table[:, 0] << 48 | table[:, 1]
     rows = ranked(pieces, histogram)
 

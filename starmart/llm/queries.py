@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import decontamination, embeddings, packing, perplexity, repeats, simhash, toxicity, wordpieces
+from starmart.llm import bestfit, decontamination, embeddings, packing, perplexity, repeats, simhash, toxicity, wordpieces
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -33,6 +33,12 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     return packing.pack_documents(_table(spark, root, "documents"), keep_ids=False).withColumnRenamed("id", "doc_id")
 
 
+def whole_document_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Where every document lies in as few sequences of 2048 tokens as can be found; only longer ones are cut."""
+    placed = bestfit.pack_whole_documents(_table(spark, root, "documents"), keep_ids=False)
+    return placed.select(F.col("id").alias("doc_id"), "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
 def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
     """How many words of every document lie in passages of benchmark items, and of which items."""
     found = decontamination.find_passages(_table(spark, root, "documents"), _table(spark, root, "benchmark"))

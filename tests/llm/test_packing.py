@@ -19,10 +19,9 @@ def vocabulary():
 def test_word_ids_equal_the_tokenizer():
     """White space in all positions, since words are looked up without their neighbours."""
     whole, words, rng = Tokenizer.from_file(vocabulary()), WordIds(os.environ["TOKENIZER_DIR"]), random.Random(4)
-    whole.encode_special_tokens = True
     parts = [" ", "  ", "\n", "\t", " ", " ", "\x1c", "a", "The", "don't", "é", "中文", "12", "...", "<|endoftext|>", "🙂", "\x00", "٣"]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(3000)]
-    for text in texts + [" " * 200_000, "a" + "\n" * 200_000 + " b", "a" * 200_000]:
+    for text in texts + ["a <|endoftext|> b", " " * 200_000, "a" + "\n" * 200_000 + " b", "a" * 200_000]:
         assert np.frombuffer(words.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text[:50])
 
 
