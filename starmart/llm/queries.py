@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import bestfit, decontamination, embeddings, packing, perplexity, repeats, simhash, toxicity, wordpieces
+from starmart.llm import bestfit, decontamination, embeddings, packing, perplexity, repeats, search, simhash, toxicity, wordpieces
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -39,6 +39,12 @@ def whole_document_sequences(spark: SparkSession, root: str) -> DataFrame:
     return placed.select(F.col("id").alias("doc_id"), "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
+def benchmark_rankings(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents that share most with every benchmark item, for finding what to read or leave out."""
+    best = search.ranked(_table(spark, root, "documents"), _table(spark, root, "benchmark"), top=50)
+    return best.withColumnRenamed("id", "doc_id")
+
+
 def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
     """How many words of every document lie in passages of benchmark items, and of which items."""
     found = decontamination.find_passages(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
