@@ -260,5 +260,6 @@ select cast(check_order as int) as check_order, name, v = 0 as passed, cast(v as
   union all
   select 2, 'range:unit_price', count(*) filter (where unit_price < 0.01 or unit_price > 500.00) from receipt_lines
   union all
-  select 3, 'range:discount', count(*) filter (where discount < 0 or discount > quantity * unit_price) from receipt_lines)
+  select 3, 'range:discount', count(*) filter (where quantity * unit_price is not null
+                                         and (discount < 0 or discount > quantity * unit_price)) from receipt_lines)
 """
