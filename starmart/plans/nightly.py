@@ -8,8 +8,6 @@ and only new rows, the customers and new days are written.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +19,7 @@ from starmart.plans.incremental import (
 from starmart.plans.quality_suite import star_checks, validate_timestamps
 from starmart.plans.refresh import build_gated_star
 from starmart.plans.releases import add_folder, current_folders, publish_release, publish_tables, read_release
-from starmart.plans.star import Star
+from starmart.plans.star import Dimensions, Star
 from starmart.schemas import RAW_SCHEMAS, STAR_TABLES
 from starmart.session import fresh_workspace
 from starmart.sources.tables import bind, read_raw_bundle, table_path
@@ -29,17 +27,6 @@ from starmart.sources.tables import bind, read_raw_bundle, table_path
 REPORT = "table_name string, rows_before bigint, rows_added bigint, rows_recovered bigint, rows_changed bigint, rows_after bigint"
 
 
-@dataclass(frozen=True)
-class PublishedDimensions:
-    """Dimension tables that lines are resolved against, instead of ones built from master exports."""
-
-    dim_customer: DataFrame
-    dim_product: DataFrame
-    dim_store: DataFrame
-    dim_date: DataFrame
-    master_rows: dict[str, int]
-
-
 def changed_rows(before: DataFrame, after: DataFrame, key: str) -> int:
     """Rows of ``before`` that have another value in ``after``; nulls are equal."""
     row = F.struct(*sorted(before.columns))
@@ -72,7 +59,7 @@ def update_star(spark: SparkSession, root: str, earlier_lines: DataFrame, custom
     dim_date = read_release(spark, root, {"dim_date": folders["dim_date"] + new["dim_date"]})["dim_date"]
 
     rows = {"customer": merged.count(), "product": counts["dim_product"], "store": counts["dim_store"]}
-    dimensions = PublishedDimensions(merged, before["dim_product"], before["dim_store"], dim_date, rows)
+    dimensions = Dimensions(merged, before["dim_product"], before["dim_store"], dim_date, rows)
     star = Star({**{name: spark.createDataFrame([], schema) for name, schema in RAW_SCHEMAS.items()}, "receipt_lines": lines},
                 dimensions_of=dimensions)
     recovered = written(recovered_lines(star, dim_date, earlier_lines, new_customers), "recovered")

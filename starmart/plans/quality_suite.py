@@ -26,10 +26,10 @@ FACT_NOT_NULL = ["sale_id", "date_sk", "store_sk", "product_sk", "customer_sk",
 
 
 def star_checks(dim_customer: DataFrame, dim_product: DataFrame, dim_store: DataFrame,
-                dim_date: DataFrame, fact: DataFrame) -> DataFrame:
+                dim_date: DataFrame, fact: DataFrame, customer_key: tuple[str, ...] = ("customer_code",)) -> DataFrame:
     """The nine-row report for a star given as five tables; each check is one pass over the columns it names."""
     return numbered([
-        check_unique(dim_customer, ["customer_code"]),
+        check_unique(dim_customer, list(customer_key)),
         check_unique(dim_product, ["product_code"]),
         check_unique(dim_store, ["store_code"]),
         check_unique(dim_date, ["date_key"]),

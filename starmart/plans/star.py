@@ -13,6 +13,7 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -60,11 +61,22 @@ def _pairs(wanted: Wanted) -> list[tuple[str, str]]:
     return [(w, w) if isinstance(w, str) else (w[0], w[1]) for w in (wanted or [])]
 
 
+@dataclass(frozen=True)
+class Dimensions:
+    """Dimension tables that lines are resolved against, instead of ones built from master exports."""
+
+    dim_customer: DataFrame
+    dim_product: DataFrame
+    dim_store: DataFrame
+    dim_date: DataFrame
+    master_rows: dict[str, int]
+
+
 class Star:
     """Lazily built star over a bundle of the five raw tables."""
 
     def __init__(self, bundle: dict[str, DataFrame], month_names: tuple[str, ...] = MONTH_NAMES_PT,
-                 dimensions_of: "Star | None" = None):
+                 dimensions_of: "Star | Dimensions | None" = None):
         """``dimensions_of`` shares another star's keyed dimensions (for example
         to resolve a subset or a later batch of lines against the same keys)."""
         self.raw = bind_bundle(bundle)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -118,3 +119,13 @@ def same_multiset(left: DataFrame, right: DataFrame) -> DataFrame:
     net = tagged.groupBy(*[F.col(f"`{c}`") for c in cols]).agg(F.sum("__sm_w").alias("__sm_d"))
     return net.agg(F.coalesce(F.max(F.abs("__sm_d")), F.lit(0)).alias("__sm_m")).select(
         (F.col("__sm_m") == 0).alias("equal"))
+
+
+def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a Parquet table that may not exist yet; it is then empty."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

@@ -9,7 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-RAW_TABLES = ("customer_master", "product_catalog", "store_master", "calendar_ref", "receipt_lines", "customer_master_new")
+RAW_TABLES = ("customer_master", "product_catalog", "store_master", "calendar_ref", "receipt_lines", "customer_master_new", "receipt_lines_new")
 
 
 def data_root() -> str:
