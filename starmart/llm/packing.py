@@ -14,6 +14,7 @@ import base64
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -49,21 +50,19 @@ class WordIds(dict):
         self.robust = Tokenizer.from_file(os.path.join(folder, f"{VOCABULARY}.json"))
         self.special = [token.content for token in self.robust.get_added_tokens_decoder().values()]
 
-    def plain(self, text: str) -> bytes:
-        if LONG_SPACE.search(text) or any(token in text for token in self.special):
-            ids = self.robust.encode(text, add_special_tokens=False).ids
-        else:
-            ids = self.encoding.encode_ordinary(text)
-        return np.array(ids, "<u4").tobytes()
-
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
         ids = self[word] = self.plain(" " + word)
         return ids
 
+    def plain(self, text: str) -> bytes:
+        return array("I", self.encoding.encode_ordinary(text)).tobytes()
+
     def encode(self, text: str) -> bytes:
-        if INNER_SPACE.search(text) or any(token in text for token in self.special):
+        if LONG_SPACE.search(text) or any(token in text for token in self.special):
+            return np.array(self.robust.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        if INNER_SPACE.search(text):
             return self.plain(text)
         first, *words = text.split(" ")
         return self.plain(first) + b"".join(map(self.__getitem__, words))
