@@ -10,11 +10,13 @@ the order of all suffixes by their first `length` bytes, and that is built in bl
 2. The sample is ranked first.  Suffixes whose sample occurs only once can't repeat
    and are dropped, which is most of them.  A short unit written many times repeats
    within one run of suffixes with the same sample, so such runs stay, too.
-3. The other suffixes are dealt to buckets by their sample and sorted one bounded
-   block of buckets at a time.  The first of equal passages stays.
+3. Runs with the same bytes are repeats of the first of them, whole, which their
+   digests show without a look at the text.  This leaves one run of each content.
+4. Where a sample has several of those, their suffixes are dealt to buckets by the
+   sample and sorted one bounded block of buckets at a time.  The first of equal
+   passages stays.
 
-A sample that occurs very often is dealt on by the passages around it.  Whole
-copies of an earlier text are found by their digest and need none of this.
+Whole copies of an earlier text are found by their digest and need none of this.
 """
 
 from __future__ import annotations
@@ -27,11 +29,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starmart.llm.stored import stored
+
 SAMPLE = 20  # bytes of a sample
-FREQUENT = 50_000  # occurrences of a sample from which on each passage around it has its own bucket
 BLOCK = 1 << 20  # bytes of passages that are hashed or sorted at a time
 ROWS = 500  # texts that become Python objects at a time
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
+UNDO = np.uint64(pow(int(FACTOR), -1, 1 << 64))  # multiplied by FACTOR it gives 1
 
 
 def _hashes(data: np.ndarray, size: int) -> np.ndarray:
@@ -46,12 +50,22 @@ def _hashes(data: np.ndarray, size: int) -> np.ndarray:
         if 2 * span > size:
             break
         part, factor, span = part[:-span] * factor + part[span:], factor * factor, 2 * span
-    whole = whole[:len(data) - size + 1].copy()
+    return _mixed(whole[:len(data) - size + 1].copy())
+
+
+def _mixed(whole: np.ndarray) -> np.ndarray:
     whole ^= whole >> np.uint64(29)
     whole *= np.uint64(0xBF58476D1CE4E5B9)
     return whole ^ whole >> np.uint64(32)
 
 
+def _digests(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each run of bytes [start, end), from running sums over all of them."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * np.cumprod(np.full(len(data), FACTOR)), out=sums[1:])
+    return _mixed((sums[ends] - sums[starts]) * np.cumprod(np.full(len(data) + 1, UNDO))[starts])
+
+
 def _least(values: np.ndarray, size: int) -> np.ndarray:
     """The smallest of every `size` consecutive values."""
     least, span, out = values, 1, len(values) - size + 1
@@ -61,7 +75,7 @@ def _least(values: np.ndarray, size: int) -> np.ndarray:
 
 
 def sampled_runs(data: np.ndarray, length: int, block: int = BLOCK) -> Iterator[tuple[np.ndarray, ...]]:
-    """(sample, start, passages, periodic): runs of successive passages with the same sample, at most as many as share one by chance.
+    """(sample, digest, start, passages, periodic): runs of successive passages with the same sample, at most as many as share one by chance.
 
     Passages of one run can be equal only where it is `periodic`: the text then repeats
     itself from the first of them past the start of the run's last passage, so the
@@ -69,7 +83,8 @@ def sampled_runs(data: np.ndarray, length: int, block: int = BLOCK) -> Iterator[
     """
     most = length - SAMPLE + 1
     for low in range(0, len(data) - length + 1, block):
-        hashes = _hashes(data[low:low + block + length - 1], SAMPLE)
+        part = data[low:low + block + length - 1]
+        hashes = _hashes(part, SAMPLE)
         least = _least(hashes, most)
         starts = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
         sizes = np.diff(np.append(starts, len(least)))
@@ -77,7 +92,8 @@ def sampled_runs(data: np.ndarray, length: int, block: int = BLOCK) -> Iterator[
             starts = np.union1d(starts, np.arange(0, len(least), most))
             sizes = np.diff(np.append(starts, len(least)))
         as_last = hashes[:len(least)] == np.repeat(hashes[starts + sizes - 1], sizes)
-        yield least[starts].view(np.int64), starts + low, sizes, np.add.reduceat(as_last, starts, dtype=np.int32) > 1
+        digest = _digests(part, starts, starts + sizes + length - 1)
+        yield least[starts].view(np.int64), digest.view(np.int64), starts + low, sizes, np.add.reduceat(as_last, starts, dtype=np.int32) > 1
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,15 +104,16 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _runs(docs: DataFrame, length: int, block: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
-            parts = [(sample, np.full(len(sample), doc), at, size, periodic)
+            parts = [(sample, digest, np.full(len(sample), doc), at, size, periodic)
                      for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist())
                      if doc is not None and text is not None
-                     for sample, at, size, periodic in sampled_runs(np.frombuffer(text, np.uint8), length, block)]
+                     for sample, digest, at, size, periodic in sampled_runs(np.frombuffer(text, np.uint8), length, block)]
             if parts:
                 columns = [pa.array(np.concatenate(c)) for c in zip(*parts)]
-                yield pa.RecordBatch.from_arrays([*columns[:3], columns[3].cast(pa.int32()), columns[4]], names=["sample", "id", "at", "size", "periodic"])
+                yield pa.RecordBatch.from_arrays([*columns[:4], columns[4].cast(pa.int32()), columns[5]],
+                                                      names=["sample", "digest", "id", "at", "size", "periodic"])
 
-    return docs.mapInArrow(run, "sample long, id long, at long, size int, periodic boolean")
+    return docs.mapInArrow(run, "sample long, digest long, id long, at long, size int, periodic boolean")
 
 
 def _passages(found: DataFrame, length: int, block: int) -> DataFrame:
@@ -106,13 +123,8 @@ def _passages(found: DataFrame, length: int, block: int) -> DataFrame:
             rows, held = [], 0
             for doc, text, runs in zip(batch.column("id").to_pylist(), batch.column("text").cast(pa.binary()).to_pylist(), batch.column("runs").to_pylist()):
                 for r in runs or ():
-                    part = text[r["at"]:r["at"] + r["size"] + length - 1]
-                    if r["frequent"]:
-                        keys = _hashes(np.frombuffer(part, np.uint8), length).view(np.int64).tolist()
-                        rows.extend((key, doc, r["at"] + k, part[k:k + length]) for k, key in enumerate(keys))
-                    else:
-                        rows.append((r["sample"], doc, r["at"], part))
-                    held += len(part) * (r["size"] if r["frequent"] else 1)
+                    rows.append((r["sample"], doc, r["at"], text[r["at"]:r["at"] + r["size"] + length - 1]))
+                    held += len(rows[-1][3])
                     if held > block:
                         yield _batch(rows)
                         rows, held = [], 0
@@ -221,25 +233,26 @@ def _copies(texts: DataFrame, length: int) -> DataFrame:
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 100,
-                   whole_characters: bool = False, carry: Sequence[str] = (), frequent: int = FREQUENT,
-                   block: int = BLOCK) -> DataFrame:
+                   whole_characters: bool = False, carry: Sequence[str] = (), block: int = BLOCK) -> DataFrame:
     """One row (id, kept binary, removed) per row of `docs`: what is left of its UTF-8 bytes, and the [start, end) cut out.
 
-    `length` is at least 20; `frequent` and `block` bound memory and don't change the result.  Null texts count as empty, and texts shorter than
-    `length` stay whole.  An id names one text: rows that repeat both are one text
+    `length` is at least 20; `block` bounds memory and doesn't change the result.  Null
+    texts count as empty, and texts shorter than `length` stay whole.  An id names one text: rows that repeat both are one text
     and get the same result.  Texts without an id stay whole and remove nothing.
     With `whole_characters`, the bytes of a character stay or go together.  Columns
     named in `carry` come back in a struct `row`.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    runs = _runs(texts, length, block)
-    often = runs.groupBy("sample").agg(F.count("*").alias("times"), F.max("periodic").alias("periodic")).where("times > 1 or periodic")
-    recurring = (runs.drop("periodic").join(often.drop("periodic"), "sample")
-                 .groupBy("id").agg(F.collect_set(F.struct("sample", "at", "size", (F.col("times") > frequent).alias("frequent"))).alias("runs")))
-    copies = _copies(texts, length)
-    recurring = recurring.join(copies, "id", "left_anti")
+    runs, copies = _runs(texts, length, block), _copies(texts, length)
+    often = runs.groupBy("sample").agg(F.count("*").alias("times"), F.max("periodic").alias("any")).where("times > 1 or any")
+    recurring = stored(runs.join(often.select("sample"), "sample").join(copies, "id", "left_anti"), "runs")
+    first = recurring.groupBy("sample", "digest").agg(F.min(F.struct("id", "at", "size")).alias("run"), F.max("periodic").alias("periodic"))
+    first = first.select("sample", "run.*", "periodic")
+    whole = recurring.join(first.select("id", "at"), ["id", "at"], "left_anti").select("id", F.col("at").alias("start"), (F.col("at") + F.col("size") + length - 1).alias("end"))
+    unlike = first.groupBy("sample").agg(F.count("*").alias("contents"), F.max("periodic").alias("any")).where("contents > 1 or any")
+    compared = first.join(unlike.select("sample"), "sample").groupBy("id").agg(F.collect_list(F.struct("sample", "at", "size")).alias("runs"))
     # Both joins take the same columns, so Spark shuffles the texts once for the two.
     rows = texts if not carry else docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.struct(*carry).alias("row"))
-    spans = (_repeats(_passages(rows.join(recurring, "id", "left"), length, block), length, block)
-             .union(copies).groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
+    spans = (_repeats(_passages(rows.join(compared, "id", "left"), length, block), length, block)
+             .union(whole).union(copies).groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
     return _cut(rows.join(spans, "id", "left"), whole_characters)

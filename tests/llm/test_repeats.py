@@ -32,11 +32,11 @@ def some_docs():
     return docs + docs[:3] + [(300 + i, docs[5][1], "x") for i in range(30)] + [(500, docs[0][1] * 40, "x")]
 
 
-@pytest.mark.parametrize("length, frequent, block", [(100, 50_000, 4 << 20), (100, 5, 3000), (40, 50_000, 3000)])
-def test_removed_bytes_equal_a_full_search(spark, length, frequent, block):
-    """With small limits, frequent samples are dealt on and buckets span several blocks."""
+@pytest.mark.parametrize("length, block", [(100, 4 << 20), (100, 3000), (40, 3000)])
+def test_removed_bytes_equal_a_full_search(spark, length, block):
+    """With small blocks, buckets span several of them."""
     docs = some_docs()
-    rows = repeats.remove_repeats(spark.createDataFrame(docs, "doc_id long, text string, at string"), length=length, frequent=frequent, block=block).collect()
+    rows = repeats.remove_repeats(spark.createDataFrame(docs, "doc_id long, text string, at string"), length=length, block=block).collect()
     wanted = expected(docs, length)
     assert sorted(r["id"] for r in rows) == sorted(d for d, _, _ in docs)
     for r in rows:
@@ -56,6 +56,20 @@ def test_short_units_that_repeat_in_one_short_text(spark):
     assert {r["id"]: (bytes(r["kept"]), sum(end - start for start, end in r["removed"])) for r in rows} == wanted
 
 
+def test_one_line_in_very_many_texts(spark, monkeypatch):
+    """Each text is cut once, and of the line's inside only one copy is compared."""
+    rng, compared = random.Random(9), []
+    some = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    line = some(600)
+    docs = [(i, some(150) + line + some(150), "x") for i in range(1500)]
+    search = repeats._repeats
+    monkeypatch.setattr(repeats, "_repeats", lambda passages, *a: (compared.append(passages.count()), search(passages, *a))[1])
+    rows = repeats.remove_repeats(spark.createDataFrame(docs, "doc_id long, text string, at string")).collect()
+    assert sorted(len(r["removed"]) for r in rows) == [0] + [1] * 1499
+    assert {r["id"]: (bytes(r["kept"]), sum(end - start for start, end in r["removed"])) for r in rows} == expected(docs, 100)
+    assert compared[0] < 8 * len(docs)
+
+
 def test_missing_ids_and_empty_table(spark):
     docs = spark.createDataFrame([(None, "q" * 300), (1, "r" * 20)], "doc_id long, text string")
     assert sorted(len(r["kept"]) for r in repeats.remove_repeats(docs).collect()) == [20, 300]
