@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.columns import gross_amount, net_amount
 from starmart.functions.dates import date_at_offset, date_key, to_day
-from starmart.operators.dedup import first_per_key
+from starmart.operators.dedup import LINE_BITS, from_position, numbered_files, with_position
 from starmart.operators.keys import positional_key
 from starmart.plans import dimensions as D
 from starmart.plans.reports import sales_daily_channel_from_star
@@ -231,15 +231,14 @@ def resent_lines_from_lines(lines: DataFrame) -> DataFrame:
     Content is the ten business columns, nulls equal; grouping on all of them
     keeps each group as small as its copies.
     """
-    content = list(LINE_CONTENT_COLUMNS)
-    per = lines.groupBy(*content).agg(
-        F.count_distinct("src_file", "src_line").alias("positions"),
-        F.min(F.struct("src_file", "src_line")).alias("__sm_first"),
-        F.max("src_file").alias("last_src_file"))
-    per = per.where(F.col("positions") >= 2)
-    return per.select(F.col("__sm_first.src_file").alias("first_src_file"),
-                      F.col("__sm_first.src_line").alias("first_src_line"),
-                      "sale_id", "product_id", "order_datetime", "positions", "last_src_file")
+    content, files = list(LINE_CONTENT_COLUMNS), numbered_files(lines)
+    positions = with_position(lines, files).select(*content, "position").distinct()
+    per = positions.groupBy(*content).agg(F.count("*").alias("positions"), F.min("position").alias("position"), F.max("position").alias("last"))
+    first = from_position(per.where("positions >= 2"), files)
+    last = files.select(F.col("src_file").alias("last_src_file"), "file_number")
+    return first.join(last, F.shiftright("last", LINE_BITS) == F.col("file_number")).select(
+        F.col("src_file").alias("first_src_file"), F.col("src_line").alias("first_src_line"),
+        "sale_id", "product_id", "order_datetime", "positions", "last_src_file")
 
 
 def resent_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -260,7 +259,10 @@ having count(distinct (src_file, src_line)) >= 2
 
 def receipt_line_dedup_from_lines(lines: DataFrame) -> DataFrame:
     """One row per distinct line content, the first in source order winning."""
-    return first_per_key(lines, list(LINE_CONTENT_COLUMNS), ["src_file", "src_line"])
+    files = numbered_files(lines)
+    kept = with_position(lines, files).groupBy(*LINE_CONTENT_COLUMNS).agg(
+        F.min_by("exported_at", "position").alias("exported_at"), F.min("position").alias("position"))
+    return from_position(kept, files).select(lines.columns)
 
 
 def receipt_line_dedup(spark: SparkSession, root: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starmart.operators.keys import written
 from starmart.plans.star import STAR_SQL, Star
 
 
@@ -41,7 +42,7 @@ def products_bought_together_from_star(star: Star) -> DataFrame:
     A receipt holds few products, so pairs are made per receipt and summed.
     """
     lines = star.lines(product=["product_code"])
-    baskets = lines.groupBy("sale_id").agg(F.array_sort(F.collect_set("product_code")).alias("products"))
+    baskets = written(lines.groupBy("sale_id").agg(F.array_sort(F.collect_set("product_code")).alias("products")), "baskets")
     later = lambda code, i: F.transform(F.slice("products", i + 2, F.size("products")), lambda other: F.struct(code.alias("product_a"), other.alias("product_b")))
     pairs = (baskets.select(F.inline(F.flatten(F.transform("products", later))))
              .groupBy("product_a", "product_b").agg(F.count("*").alias("receipts_both")))

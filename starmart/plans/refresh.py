@@ -229,7 +229,7 @@ def month_row_counts(spark: SparkSession, path: str) -> DataFrame:
 def fact_month_partitioned(spark: SparkSession, raw_root: str) -> DataFrame:
     """Publish the fact of ``raw_root`` partitioned by month and summarise it."""
     path = fresh_workspace(spark, "by-month") + "/fact_sales"
-    write_fact_by_month(Star(read_raw_bundle(spark, raw_root)).fact_sales, path)
+    write_fact_by_month(Star(read_raw_bundle(spark, raw_root)).store_fact().fact_sales, path)
     return month_row_counts(spark, path)
 
 

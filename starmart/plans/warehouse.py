@@ -162,7 +162,7 @@ select table_name, column_name, rule, cast(violations as bigint) as violations,
 
 def warehouse_constraint_violations(spark: SparkSession, raw_root: str) -> DataFrame:
     """Rule violations of the star built from ``raw_root``, before any load."""
-    return star_constraint_violations(Star(read_raw_bundle(spark, raw_root)).tables())
+    return star_constraint_violations(Star(read_raw_bundle(spark, raw_root)).store_fact().tables())
 
 
 def load_warehouse(spark: SparkSession, tables: dict[str, DataFrame], schema_name: str,
@@ -193,7 +193,7 @@ def _fresh_schema(spark: SparkSession, label: str) -> tuple[str, str]:
 def warehouse_load(spark: SparkSession, raw_root: str) -> DataFrame:
     """Load the star of ``raw_root`` into a fresh warehouse schema."""
     schema_name, location = _fresh_schema(spark, "warehouse")
-    return load_warehouse(spark, Star(read_raw_bundle(spark, raw_root)).tables(), schema_name, location)
+    return load_warehouse(spark, Star(read_raw_bundle(spark, raw_root)).store_fact().tables(), schema_name, location)
 
 
 # -- published star as catalog tables, the view and layouts ---------------------------
@@ -230,7 +230,7 @@ def warehouse_daily_channel_view(spark: SparkSession, raw_root: str) -> DataFram
     """Publish the star to a fresh schema, register the view and query it."""
     schema_name, location = _fresh_schema(spark, "view")
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema_name}` LOCATION '{location}'")
-    publish_catalog_tables(Star(read_raw_bundle(spark, raw_root)).tables(), schema_name)
+    publish_catalog_tables(Star(read_raw_bundle(spark, raw_root)).store_fact().tables(), schema_name)
     return spark.table(register_daily_channel_view(spark, schema_name))
 
 
@@ -268,7 +268,7 @@ def fact_store_bucketed(spark: SparkSession, raw_root: str, buckets: int | None
     schema_name, location = _fresh_schema(spark, "bucketed")
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema_name}` LOCATION '{location}'")
     table = f"`{schema_name}`.`fact_sales`"
-    write_bucketed_fact(Star(read_raw_bundle(spark, raw_root)).fact_sales, table, buckets)
+    write_bucketed_fact(Star(read_raw_bundle(spark, raw_root)).store_fact().fact_sales, table, buckets)
     return store_totals(spark.table(table))
 
 

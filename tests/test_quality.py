@@ -108,3 +108,10 @@ def test_invalid_timestamp_fails_before_build(spark):
     raw = _star_bundle(spark, lines=[sale(1), sale(2, ts="2024-02-30T10:00:00")])
     with pytest.raises(DataQualityError, match="timestamp:order_datetime: 2024-02-30T10:00:00"):
         transform_to_star_schema(raw)
+
+
+def test_a_discount_without_a_quantity_is_not_judged(spark):
+    """Its upper limit is unknown, so neither limit counts (rows made up for the test)."""
+    lines = spark.createDataFrame([(None, 2, -1), (1, 2, -1), (1, 2, 3), (1, 2, 2)], "quantity int, unit_price int, discount int")
+    report = check_range(lines, "discount", F.lit(0), F.col("quantity") * F.col("unit_price"))
+    assert report.first()["violations"] == 2
