@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import bundle, customer, product, sale, store
 from starmart.operators.quality import (
-    DataQualityError, check_foreign_key, check_not_null, check_unique, ensure_quality,
+    DataQualityError, check_foreign_key, check_not_null, check_range, check_unique, ensure_quality,
     numbered,
 )
 from starmart.plans.quality_suite import gate_failures, star_quality_report_from_star, transform_to_star_schema
