@@ -24,7 +24,6 @@ from starmart.llm.stored import stored
 
 WORD = re.compile(r"\w+")
 MAX_EXAMPLES = 20_000  # labelled texts that the model is fitted on
-MAX_WORDS = 4096  # vocabulary
 MIN_TEXTS = 5  # texts that hold a word of the vocabulary, at least
 MIN_RATIO = 3.0  # between a word's shares of texts under the two labels
 MIN_CHI2 = 15.0
@@ -143,7 +142,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
              .groupBy("word").agg(F.sum("clean").cast("double").alias("clean"), F.sum("toxic").cast("double").alias("toxic"))
              .where((with_word >= MIN_TEXTS) & (F.greatest(shares[0] / shares[1], shares[1] / shares[0]) >= MIN_RATIO) & (chi2 >= MIN_CHI2))
              .select("word", with_word.alias("texts"), chi2.alias("chi2"))
-             .orderBy(F.desc("chi2"), "word").limit(MAX_WORDS).collect())
+             .orderBy(F.desc("chi2"), "word").collect())
     known = {r["word"]: i for i, r in enumerate(words)}
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
