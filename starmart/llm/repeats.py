@@ -102,18 +102,18 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _runs(docs: DataFrame, length: int, block: int) -> DataFrame:
+    """The runs of all texts.  `run` is one number, (start * length + passages) * 2 + periodic, as there are very many of them."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
-            parts = [(sample, digest, np.full(len(sample), doc), at, size, periodic)
+            parts = [(sample, digest, np.full(len(sample), doc), (at * length + size) * 2 + periodic)
                      for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist())
                      if doc is not None and text is not None
                      for sample, digest, at, size, periodic in sampled_runs(np.frombuffer(text, np.uint8), length, block)]
             if parts:
                 columns = [pa.array(np.concatenate(c)) for c in zip(*parts)]
-                yield pa.RecordBatch.from_arrays([*columns[:4], columns[4].cast(pa.int32()), columns[5]],
-                                                      names=["sample", "digest", "id", "at", "size", "periodic"])
+                yield pa.RecordBatch.from_arrays(columns, names=["sample", "digest", "id", "run"])
 
-    return docs.mapInArrow(run, "sample long, digest long, id long, at long, size int, periodic boolean")
+    return docs.mapInArrow(run, "sample long, digest long, id long, run long")
 
 
 def _passages(found: DataFrame, length: int, block: int) -> DataFrame:
@@ -244,13 +244,14 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     runs, copies = _runs(texts, length, block), _copies(texts, length)
-    often = runs.groupBy("sample").agg(F.count("*").alias("times"), F.max("periodic").alias("any")).where("times > 1 or any")
+    at, size = F.expr(f"run div {2 * length}"), F.expr(f"(run div 2) % {length}")
+    often = runs.groupBy("sample").agg(F.sum(1 + F.col("run") % 2).alias("times")).where("times > 1")  # or a periodic one
     recurring = stored(runs.join(often.select("sample"), "sample").join(copies, "id", "left_anti"), "runs")
-    first = recurring.groupBy("sample", "digest").agg(F.min(F.struct("id", "at", "size")).alias("run"), F.max("periodic").alias("periodic"))
-    first = first.select("sample", "run.*", "periodic")
-    whole = recurring.join(first.select("id", "at"), ["id", "at"], "left_anti").select("id", F.col("at").alias("start"), (F.col("at") + F.col("size") + length - 1).alias("end"))
-    unlike = first.groupBy("sample").agg(F.count("*").alias("contents"), F.max("periodic").alias("any")).where("contents > 1 or any")
-    compared = first.join(unlike.select("sample"), "sample").groupBy("id").agg(F.collect_list(F.struct("sample", "at", "size")).alias("runs"))
+    first = recurring.groupBy("sample", "digest").agg(F.min(F.struct("id", "run")).alias("first")).select("sample", "first.*")
+    whole = recurring.join(first.select("id", "run"), ["id", "run"], "left_anti").select("id", at.alias("start"), (at + size + length - 1).alias("end"))
+    unlike = first.groupBy("sample").agg(F.sum(1 + F.col("run") % 2).alias("contents")).where("contents > 1")
+    compared = first.join(unlike.select("sample"), "sample").groupBy("id").agg(
+        F.collect_list(F.struct("sample", at.alias("at"), size.cast("int").alias("size"))).alias("runs"))
     # Both joins take the same columns, so Spark shuffles the texts once for the two.
     rows = texts if not carry else docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.struct(*carry).alias("row"))
     spans = (_repeats(_passages(rows.join(compared, "id", "left"), length, block), length, block)
