@@ -1,20 +1,19 @@
 """Text quality as perplexity under an n-gram model of trusted texts.
 
-Characters are mapped to 64 symbols, and the model predicts a symbol from the
-three before it with interpolated modified Kneser-Ney smoothing.  Counts are summed
-and joined by Spark, sharded by n-gram.  As there are only 64^4 n-grams, the finished
-model has a fixed size however much text it saw, so texts are scored in place with
-a table of all of them instead of shuffling every n-gram of the corpus.
+The model predicts a character from the three before it, with interpolated modified
+Kneser-Ney smoothing.  Characters are UTF-16 units, as they come: four of them fit in
+one long, so every script is modelled in full and the model grows with the corpus.
+
+N-grams are not shuffled text by text.  Texts are dealt to blocks, and each distinct
+n-gram of a block is looked up in the sharded counts once.  The answers go back to the
+block, where its texts are scored.
 
 A text is kept if its perplexity is at most a quantile of the trusted texts of its
-language.
+language.  The texts that set this limit are held out of the training.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -23,117 +22,124 @@ from pyspark.sql import functions as F
 from starmart.llm.stored import stored
 
 ORDER = 4
-SYMBOLS = 64
-LINE_FEED = 27
+BITS = 16  # of one character
 QUANTILE = 0.995
-PRIOR_SYMBOLS = 20  # average symbols added to each text, so that a few rare ones don't decide a short text
-
-
-def _ascii_symbols() -> np.ndarray:
-    """a-z 0-25, space 26, line feed 27, digits 28, capitals 29, other ASCII 30-53."""
-    table = 30 + np.arange(128) % 24
-    table[ord("a"):ord("z") + 1] = np.arange(26)
-    table[[ord(" "), ord("\n")]] = 26, LINE_FEED
-    table[ord("0"):ord("9") + 1] = 28
-    table[ord("A"):ord("Z") + 1] = 29
-    return table
-
-
-ASCII = _ascii_symbols()
+HELD_OUT = 5  # one in so many trusted texts sets the limits instead of training the model
+PRIOR_CHARACTERS = 20  # average ones added to each text, so that a few rare ones don't decide a short text
+BLOCK = 1 << 22  # characters of text that look up the model together
+NONE = np.zeros(0, np.int64)
 
 
 def ngrams(text: str | None) -> np.ndarray:
-    """The number of the n-gram that ends at each character; line feeds stand before the text."""
-    points = np.frombuffer((text or "").encode("utf-32-le", "replace"), "<u4")
-    symbols = np.full(len(points) + ORDER - 1, LINE_FEED, np.int32)
-    symbols[ORDER - 1:] = np.where(points < 128, ASCII[np.minimum(points, 127)], 54 + points % 10)
-    out = np.zeros(len(points), np.int32)
+    """The n-gram that ends at each character, as one long; line feeds stand before the text."""
+    units = np.frombuffer(("\n" * (ORDER - 1) + (text or "")).encode("utf-16-le", "surrogatepass"), "<u2").astype(np.uint64)
+    size = len(units) - ORDER + 1
+    out = np.zeros(size, np.uint64)
     for k in range(ORDER):
-        out = out * SYMBOLS + symbols[k:k + len(points)]
-    return out
+        out = out << np.uint64(BITS) | units[k:k + size]
+    return out.view(np.int64)
+
+
+def _last(gram: str, order: int) -> Column:
+    """The last `order` characters of an n-gram that may be longer."""
+    return F.col(gram) if order == ORDER else F.col(gram).bitwiseAND(F.lit((1 << BITS * order) - 1))
 
 
-def _counts(texts: DataFrame) -> DataFrame:
-    """(gram, n) over the texts of a one-column table."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            grams, n = np.unique(np.concatenate([ngrams(t) for t in batch.column(0).to_pylist()]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(grams, pa.int64()), pa.array(n, pa.int64())], names=["gram", "n"])
+def _context(gram: str) -> Column:
+    return F.shiftrightunsigned(gram, BITS)
 
-    return texts.mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
+def _seen(texts: DataFrame, trained: DataFrame) -> DataFrame:
+    """(block, gram, n): every n-gram of a block once, and how often its texts for training hold it."""
+    def gather(key: tuple, texts: pa.Table, trained: pa.Table) -> pa.Table:
+        ids = set(trained["id"].to_pylist())
+        grams = [ngrams(text) for text in texts["text"].to_pylist()]
+        taught, times = np.unique(np.concatenate([NONE, *(g for g, i in zip(grams, texts["id"].to_pylist()) if i in ids)]), return_counts=True)
+        every = np.unique(np.concatenate([NONE, *grams]))
+        n = np.zeros(len(every), np.int64)
+        n[np.searchsorted(every, taught)] = times
+        return pa.table({"block": pa.array(np.full(len(every), key[0].as_py()), pa.int64()), "gram": every, "n": n})
 
-def _discount(n: Column, levels: list[float]) -> Column:
-    return F.when(n == 1, levels[0]).when(n == 2, levels[1]).otherwise(levels[2])
+    return texts.select("block", "id", "text").groupBy("block").cogroup(trained.groupBy("block")).applyInArrow(
+        gather, "block long, gram long, n long")
 
 
-def _level(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _shares(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(gram, own): discounted shares of an order's n-grams; (context, left): what each context leaves to the lower order."""
-    seen = [counts.where(F.col("n") == k).count() for k in (1, 2, 3, 4)]
+    seen = counts.agg(*(F.count_if(F.col("n") == k) for k in (1, 2, 3, 4))).first()
     y = seen[0] / max(1, seen[0] + 2 * seen[1])
     levels = [min(k, max(0.0, k - (k + 1) * y * seen[k] / seen[k - 1])) if seen[k - 1] else 0.5 * k for k in (1, 2, 3)]
-    taken = counts.select("gram", "n", F.shiftright("gram", 6).alias("context"), _discount(F.col("n"), levels).alias("taken"))
+    discount = F.when(F.col("n") == 1, levels[0]).when(F.col("n") == 2, levels[1]).otherwise(levels[2])
+    taken = counts.select("gram", "n", _context("gram").alias("context"), discount.alias("taken"))
     contexts = taken.groupBy("context").agg(F.sum("n").alias("total"), (F.sum("taken") / F.sum("n")).alias("left"))
-    return taken.join(contexts, "context").select("gram", ((F.col("n") - F.col("taken")) / F.col("total")).alias("own")), contexts.select("context", "left")
+    own = taken.join(contexts, "context").select("gram", ((F.col("n") - F.col("taken")) / F.col("total")).alias("own"))
+    return own, contexts.select("context", "left")
 
 
-@dataclass
-class Model:
-    """Minus the logarithm of each n-gram's probability by its number, and the average over the trusted texts."""
+def chances(counts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(gram, chance) for each distinct n-gram of `wanted`, by a model of the counted ones (gram, n).
 
-    surprise: np.ndarray
-    average: float
-
-
-def fit(trusted: DataFrame, text_col: str = "text") -> Model:
-    """Train on every text of `trusted`; without texts all symbols are equally likely."""
-    counts = stored(_counts(trusted.select(F.col(text_col).alias("text"))), "ngrams")
-    levels, lower = [], counts
-    for order in range(ORDER, 0, -1):
-        levels.append(_level(lower))
-        lower = stored(lower.groupBy((F.col("gram") % SYMBOLS ** (order - 1)).alias("gram")).agg(F.count("*").alias("n")), "ngrams")
-    chance = np.full(1, 1 / SYMBOLS, np.float32)
-    for own, left in reversed(levels):
-        context, rows = np.ones(chance.size, np.float32), left.toArrow()
-        context[rows["context"].to_numpy()] = rows["left"].to_numpy()
-        chance = np.tile(chance, SYMBOLS) * np.repeat(context, SYMBOLS)
-        rows = own.toArrow()
-        chance[rows["gram"].to_numpy()] += rows["own"].to_numpy()
-    surprise, rows = -np.log(np.maximum(chance, np.float32(1e-12))), counts.toArrow()
-    n = rows["n"].to_numpy()
-    average = float(surprise[rows["gram"].to_numpy()] @ n / n.sum()) if len(n) else float(np.log(SYMBOLS))
-    return Model(surprise, average)
-
-
-def perplexities(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """One row (id, lang, perplexity) per row of `docs`; null and empty texts get the trusted texts' average."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        surprise, average = shared.value.surprise, shared.value.average
-        for batch in batches:
-            totals = [(float(surprise[grams].sum(dtype=np.float64)), len(grams)) for grams in map(ngrams, batch.column(1).to_pylist())]
-            mean = [(total + PRIOR_SYMBOLS * average) / (n + PRIOR_SYMBOLS) for total, n in totals]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(2), pa.array(np.exp(mean), pa.float64())], names=["id", "lang", "perplexity"])
-
-    return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")).mapInArrow(
-        run, "id long, lang string, perplexity double")
+    Orders below the highest count the different characters before an n-gram.
+    Characters never seen share the chance of one more character.
+    """
+    levels = [counts]
+    for order in range(ORDER - 1, 0, -1):
+        levels.append(stored(levels[-1].groupBy(_last("gram", order).alias("gram")).agg(F.count("*").alias("n")), "ngrams"))
+    lower = None
+    for order, level in enumerate(reversed(levels), 1):
+        own, left = _shares(level)
+        asked = wanted.select(_last("gram", order).alias("gram")).distinct()
+        found = asked.join(own, "gram", "left").withColumn("context", _context("gram")).join(left, "context", "left")
+        if lower is None:
+            found = found.withColumn("lower", F.lit(1 / (1 + level.count())))
+        else:
+            found = found.withColumn("rest", _last("gram", order - 1)).join(
+                lower.select(F.col("gram").alias("rest"), F.col("chance").alias("lower")), "rest")
+        chance = F.coalesce("own", F.lit(0.0)) + F.coalesce("left", F.lit(1.0)) * F.col("lower")
+        lower = stored(found.select("gram", chance.alias("chance")), "chances")
+    return lower
+
+
+def perplexities(docs: DataFrame, trained_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """One row (id, lang, perplexity) per row of `docs`, by a model of the texts whose ids are in `trained_ids` (id).
+
+    Null and empty texts get the average of the texts trained on.
+    """
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang"))
+    blocks = 1 + (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK
+    block = lambda key: F.pmod(F.xxhash64(key), F.lit(blocks)).alias("block")
+    texts = texts.select("*", block(F.coalesce("id", F.xxhash64("text"))))
+    seen = stored(_seen(texts, trained_ids.select("id", block(F.col("id")))), "ngrams")
+    counts = stored(seen.where("n > 0").groupBy("gram").agg(F.sum("n").alias("n")), "ngrams")
+    surprise = chances(counts, seen).select("gram", (-F.log("chance")).alias("surprise"))
+    average = counts.join(surprise, "gram").agg(F.sum(F.col("n") * F.col("surprise")) / F.sum("n")).first()[0] or 0.0
+
+    def score(texts: pa.Table, model: pa.Table) -> pa.Table:
+        model = model.sort_by("gram")
+        grams, surprise = model["gram"].to_numpy(), model["surprise"].to_numpy()
+        mean = []
+        for text in texts["text"].to_pylist():
+            held = ngrams(text)
+            total = surprise[np.searchsorted(grams, held)].sum() if len(held) else 0.0
+            mean.append((total + PRIOR_CHARACTERS * average) / (len(held) + PRIOR_CHARACTERS))
+        return pa.table({"id": texts["id"], "lang": texts["lang"], "perplexity": pa.array(np.exp(mean), pa.float64())})
+
+    answers = seen.select("block", "gram").join(surprise, "gram")
+    return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, "id long, lang string, perplexity double")
 
 
 def judged(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
            quantile: float = QUANTILE) -> DataFrame:
     """One row (id, lang, perplexity, limit, kept) per row of `docs`, by a model of the texts whose ids are trusted.
 
-    The limit is the quantile of the trusted texts in the same language, null
-    counting as one; a language without trusted texts takes that of all.  Without
-    any trusted text, everything is kept.
+    The limit is the quantile of the held-out trusted texts in the same language,
+    null counting as one; a language without any takes that of all.  Without any
+    held-out text, everything is kept.
     """
-    ids = trusted_ids.select(F.col(id_col).cast("long").alias("id")).distinct()
-    # The ids grow with the corpus, so this join shuffles at every size.
-    model = fit(docs.join(ids.hint("merge"), F.col(id_col) == ids["id"], "left_semi"), text_col)
-    scored = stored(perplexities(docs, model, id_col, text_col, lang_col), "perplexities")
-    trusted = scored.join(ids, "id", "left_semi")
+    ids = trusted_ids.select(F.col(id_col).cast("long").alias("id")).where("id is not null").distinct()
+    held_out = F.crc32(F.col("id").cast("string")) % HELD_OUT == 0
+    scored = stored(perplexities(docs, ids.where(~held_out), id_col, text_col, lang_col), "perplexities")
+    trusted = scored.join(ids.where(held_out), "id", "left_semi")
     cut = lambda rows: rows.agg(F.percentile_approx("perplexity", quantile, 10_000).alias("limit"))
     overall = cut(trusted).first()["limit"]
     own = cut(trusted.groupBy("lang")).withColumnRenamed("lang", "own_lang")

@@ -1,4 +1,4 @@
-"""The model against counts made by hand, and its verdict on made-up junk."""
+"""The model against its definition, and its verdict on made-up junk in several scripts."""
 
 from __future__ import annotations
 
@@ -6,14 +6,21 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 
-from starmart.llm.perplexity import ORDER, SYMBOLS, fit, judged, ngrams
+from starmart.llm import perplexity
+from starmart.llm.perplexity import ORDER, PRIOR_CHARACTERS, judged, perplexities
+
+
+def grams(text):
+    padded = "\n" * (ORDER - 1) + (text or "")
+    return [padded[k:k + ORDER] for k in range(len(text or ""))]
 
 
 def chance(gram, tables):
-    """Interpolated modified Kneser-Ney, written from its definition for one n-gram (a tuple)."""
+    """Interpolated modified Kneser-Ney, written from its definition for one n-gram."""
     if not gram:
-        return 1 / SYMBOLS
+        return 1 / (1 + len(tables[1]))
     counts = tables[len(gram)]
     seen = [sum(n == k for n in counts.values()) for k in (1, 2, 3, 4)]
     y = seen[0] / max(1, seen[0] + 2 * seen[1])
@@ -27,28 +34,37 @@ def chance(gram, tables):
     return (counts.get(gram, 0) - discount(counts.get(gram, 0)) + sum(map(discount, same.values())) * lower) / total
 
 
-def test_model_equals_the_definition(spark):
+@pytest.mark.parametrize("block", [1 << 22, 300])
+def test_perplexity_equals_the_definition(spark, monkeypatch, block):
+    monkeypatch.setattr(perplexity, "BLOCK", block)
     rng = random.Random(3)
-    texts = ["".join(rng.choices("abcd e\nF1é.", k=rng.randint(0, 120), weights=range(11, 0, -1))) for _ in range(30)]
-    model = fit(spark.createDataFrame([(t,) for t in [*texts, None]], "text string"))
-    split = lambda gram: tuple(int(gram) // SYMBOLS**k % SYMBOLS for k in reversed(range(ORDER)))
-    tables = {ORDER: Counter(split(g) for t in texts for g in ngrams(t))}
+    texts = ["".join(rng.choices("abcd e\nF1é犬", k=rng.randint(0, 120), weights=range(11, 0, -1))) for _ in range(40)]
+    texts += [None, "", "zß 猫猫"]
+    tables = {ORDER: Counter(g for t in texts[:30] for g in grams(t))}
     for order in range(ORDER - 1, 0, -1):
         tables[order] = Counter(g[1:] for g in tables[order + 1])
-    assert np.allclose(np.exp(-model.surprise.astype(float)).reshape(-1, SYMBOLS).sum(1), 1, atol=1e-3)
-    for gram in [*map(int, ngrams(texts[0])), *rng.choices(range(SYMBOLS**ORDER), k=50), *ngrams("abab cdcdF 11")]:
-        assert np.isclose(np.exp(-model.surprise[gram]), chance(split(gram), tables), rtol=1e-3)
+    total = sum(-np.log(chance(g, tables)) * n for g, n in tables[ORDER].items())
+    average = total / tables[ORDER].total()
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    got = {r["id"]: r["perplexity"] for r in perplexities(docs, spark.range(30)).collect()}
+    assert len(got) == len(texts)
+    for i, text in enumerate(texts):
+        surprise = sum(-np.log(chance(g, tables)) for g in grams(text)) + PRIOR_CHARACTERS * average
+        assert np.isclose(got[i], np.exp(surprise / (len(text or "") + PRIOR_CHARACTERS)))
 
 
 def test_junk_is_dropped(spark):
     rng = random.Random(1)
-    good = lambda: " ".join(rng.choices(["the", "cat", "sat", "on", "a", "mat"], k=40))
-    junk = lambda: "".join(rng.choices("XQZ!#%19 ", k=150))
-    docs = [(i, good(), "en" if i % 2 else None, 1.5) for i in range(200)] + [(i, junk(), "en", 1.5) for i in range(200, 230)]
-    docs += [(300, None, "fr", 1.5), (301, "", None, 1.5), (302, "the cat " * 50_000, "en", 1.5), (5, docs[5][1], "en", 1.5)]
+    words = {"en": ["the", "cat", "sat", "on", "a", "mat"], "ru": ["кошка", "сидит", "на", "ковре", "дома"]}
+    good = lambda lang: " ".join(rng.choices(words[lang], k=40))
+    junk = lambda lang: "".join(rng.choices({"en": "XQZ!#%19 ", "ru": "кшсдтнвреомай "}[lang], k=150))
+    langs = ["en", "ru"]
+    docs = [(i, good(langs[i % 2]), langs[i % 2], 1.5) for i in range(400)] + [(i, junk(langs[i % 2]), langs[i % 2], 1.5) for i in range(400, 460)]
+    docs += [(500, None, "fr", 1.5), (501, "", None, 1.5), (502, "the cat " * 50_000, "en", 1.5), (5, docs[5][1], "ru", 1.5), (None, good("en"), "en", 1.5)]
     frame = spark.createDataFrame(docs, "doc_id long, text string, lang string, perplexity double")
-    rows = judged(frame, spark.createDataFrame([(i,) for i in range(100)] * 2, "doc_id long")).collect()
-    assert len(rows) == len(docs) and not any(r["kept"] for r in rows if 200 <= r["id"] < 230)
-    assert sum(r["kept"] for r in rows if r["id"] < 200) > 190 and all(r["kept"] for r in rows if r["id"] in (300, 301))
+    rows = judged(frame, spark.createDataFrame([(i,) for i in [*range(200), None]] * 2, "doc_id long")).collect()
+    by_id = [(r["id"], r["kept"]) for r in rows if r["id"] is not None]
+    assert len(rows) == len(docs) and not any(kept for i, kept in by_id if 400 <= i < 460)
+    assert sum(kept for i, kept in by_id if i < 400) > 370 and all(kept for i, kept in by_id if i in (500, 501))
     assert all(r["kept"] for r in judged(frame, spark.createDataFrame([], "doc_id long")).collect())
     assert judged(frame.limit(0), spark.createDataFrame([(1,)], "doc_id long")).count() == 0
