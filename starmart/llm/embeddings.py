@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +24,7 @@ from starmart.llm.stored import stored
 from starmart.llm.tiles import tiled
 
 MAX_SAMPLE = 16_384  # vectors that centres and codes are fitted on
-MAX_LISTS = 4096  # a quarter of the root of the number of vectors, up to this
+MAX_LISTS = 4096  # a quarter of the root of the largest label's number of vectors, up to this
 SUBSPACES = 8
 CODES = 64
 TILE = 8192  # rows of one list that meet in a task
@@ -104,9 +105,10 @@ def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     the linked rows, and the component id is the smallest id reachable over links.
     Equal vectors of a label are compared once and counted as often as they occur.
     """
+    kind = "array<float>" if dict(vectors.dtypes)[vector_col] == "array<float>" else "array<double>"
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).alias("label"),
-                          F.col(vector_col).cast("array<double>").alias("vector"))
-    alone = F.lit(None).cast("array<double>")
+                          F.col(vector_col).cast(kind).alias("vector"))
+    alone = F.lit(None).cast(kind)
     rows = rows.withColumn("vector", F.when(_usable("vector") & F.col("label").isNotNull(), F.col("vector")).otherwise(alone))
     distinct = stored(rows.where("vector is not null").groupBy("label", "vector").agg(
         F.min("id").alias("id"), F.count("*").alias("copies")), "vectors")
@@ -127,7 +129,8 @@ def _links(distinct: DataFrame, cosine: float) -> DataFrame:
     by_size: dict[int, list] = {}
     for (vector,) in sample:
         by_size.setdefault(len(vector), []).append(vector)
-    lists = min(MAX_LISTS, 1 + int(distinct.count() ** 0.5 / 4))
+    largest = distinct.groupBy("label").count().agg(F.max("count")).first()[0] or 0
+    lists = min(MAX_LISTS, 1 + int(largest ** 0.5 / 4))
     quantisers = {size: Quantiser.fit(_unit(np.array(held)), lists) for size, held in by_size.items()}
 
     def quantiser(size: int) -> Quantiser:
@@ -138,27 +141,26 @@ def _links(distinct: DataFrame, cosine: float) -> DataFrame:
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, labels, copies, vectors = (c.to_pylist() for c in batch.columns)
-            sizes = np.array([len(v) for v in vectors])
-            for size in np.unique(sizes):
-                at = np.flatnonzero(sizes == size)
-                home, row, probed = quantiser(size).probes(_unit(np.array([vectors[i] for i in at])), radius)
-                at, lists = at[np.append(np.arange(len(at)), row)], np.append(home, probed)
+            sizes = pc.list_value_length(batch["vector"])
+            for size in pc.unique(sizes).to_pylist():
+                held = batch.filter(pc.equal(sizes, size))
+                home, row, probed = quantiser(size).probes(_unit(_matrix(held["vector"], size)), radius)
+                dealt = held.take(pa.array(np.append(np.arange(len(home)), row)))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([v[i] for i in at], c.type) for v, c in zip((ids, labels, copies, vectors), batch.columns)]
-                    + [pa.array(np.full(len(at), size), pa.int32()), pa.array(lists, pa.int32()), pa.array(np.arange(len(at)) >= len(home))],
-                    names=["id", "label", "copies", "vector", "size", "list", "probing"])
+                    [*dealt.columns, pa.array(np.full(len(dealt), size), pa.int32()), pa.array(np.append(home, probed), pa.int32()),
+                     pa.array(np.arange(len(dealt)) >= len(home))],
+                    names=[*batch.schema.names, "size", "list", "probing"])
 
     kinds = dict(distinct.dtypes)
     keys = ["label", "size", "list"]
     dealt = tiled(distinct.select("id", "label", "copies", "vector").mapInArrow(
-        deal, f"id long, label {kinds['label']}, copies long, vector array<double>, size int, list int, probing boolean"), keys, "id", TILE // 2)
+        deal, f"id long, label {kinds['label']}, copies long, vector {kinds['vector']}, size int, list int, probing boolean"), keys, "id", TILE // 2)
 
     def compare(key: tuple, table: pa.Table) -> pa.Table:
         size, cell, low, high = (k.as_py() for k in key[1:])
         ids, copies, part = (table.column(c).to_numpy() for c in ("id", "copies", "part"))
         probing = table.column("probing").to_numpy(zero_copy_only=False)
-        vectors = np.array(table.column("vector").to_pylist())
+        vectors = _matrix(table.column("vector"), size)
         links, a, b = np.zeros(len(ids), np.int64), [], []
         coder, unit = quantiser(size), _unit(vectors)
         member = np.flatnonzero(~probing)
@@ -185,6 +187,12 @@ def _links(distinct: DataFrame, cosine: float) -> DataFrame:
     return dealt.groupBy(*keys, "tile_a", "tile_b").applyInArrow(compare, "id long, links long, other long")
 
 
+def _matrix(vectors: pa.Array | pa.ChunkedArray, size: int) -> np.ndarray:
+    """Vectors of one length as rows of doubles."""
+    parts = vectors.chunks if isinstance(vectors, pa.ChunkedArray) else [vectors]
+    return np.concatenate([part.flatten().to_numpy().astype(np.float64) for part in parts]).reshape(-1, size)
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
     largest = np.abs(vectors).max(axis=1, keepdims=True)
     scaled = vectors / np.where(largest > 0, largest, 1)

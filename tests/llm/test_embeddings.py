@@ -25,10 +25,12 @@ def usable(v):
     return bool(v) and all(x is not None and np.isfinite(x) for x in v) and any(v)
 
 
-@pytest.mark.parametrize("tile", [8192, 32])
-def test_links_equal_all_pairs(spark, monkeypatch, tile):
+@pytest.mark.parametrize("tile, kind", [(8192, "double"), (32, "float")])
+def test_links_equal_all_pairs(spark, monkeypatch, tile, kind):
     monkeypatch.setattr(embeddings, "TILE", tile)
     rows = some_vectors()
+    if kind == "float":
+        rows = [(i, v and [x if x is None else float(np.float32(x)) for x in v], label) for i, v, label in rows]
     pairs = []
     for a, (_, v, x) in enumerate(rows):
         for b, (_, w, y) in enumerate(rows[:a]):
@@ -37,7 +39,7 @@ def test_links_equal_all_pairs(spark, monkeypatch, tile):
                     pairs.append((a, b))
     a, b = np.array(pairs).T
     links, group = np.bincount(np.append(a, b), minlength=len(rows)), smallest_labels(a, b, len(rows))
-    got = embeddings.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    got = embeddings.near_duplicates(spark.createDataFrame(rows, f"vec_id long, embedding array<{kind}>, label int")).collect()
     assert links.max() > 20 and {r["id"]: (r["n_links"], r["component_id"]) for r in got} == {
         r[0]: (n, rows[g][0]) for r, n, g in zip(rows, links, group)}
 
