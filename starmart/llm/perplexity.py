@@ -15,6 +15,7 @@ language.  The texts that set this limit are held out of the training.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,10 +55,9 @@ def _seen(texts: DataFrame, trained: DataFrame) -> DataFrame:
     def gather(key: tuple, texts: pa.Table, trained: pa.Table) -> pa.Table:
         ids = set(trained["id"].to_pylist())
         grams = [ngrams(text) for text in texts["text"].to_pylist()]
-        taught, times = np.unique(np.concatenate([NONE, *(g for g, i in zip(grams, texts["id"].to_pylist()) if i in ids)]), return_counts=True)
-        every = np.unique(np.concatenate([NONE, *grams]))
-        n = np.zeros(len(every), np.int64)
-        n[np.searchsorted(every, taught)] = times
+        taught = np.repeat([i in ids for i in texts["id"].to_pylist()], [len(g) for g in grams]).astype(bool)
+        place, every = pd.factorize(np.concatenate([NONE, *grams]))
+        n = np.bincount(place[taught], minlength=len(every))
         return pa.table({"block": pa.array(np.full(len(every), key[0].as_py()), pa.int64()), "gram": every, "n": n})
 
     return texts.select("block", "id", "text").groupBy("block").cogroup(trained.groupBy("block")).applyInArrow(
@@ -115,13 +115,11 @@ def perplexities(docs: DataFrame, trained_ids: DataFrame, id_col: str = "doc_id"
     average = counts.join(surprise, "gram").agg(F.sum(F.col("n") * F.col("surprise")) / F.sum("n")).first()[0] or 0.0
 
     def score(texts: pa.Table, model: pa.Table) -> pa.Table:
-        model = model.sort_by("gram")
-        grams, surprise = model["gram"].to_numpy(), model["surprise"].to_numpy()
-        mean = []
-        for text in texts["text"].to_pylist():
-            held = ngrams(text)
-            total = surprise[np.searchsorted(grams, held)].sum() if len(held) else 0.0
-            mean.append((total + PRIOR_CHARACTERS * average) / (len(held) + PRIOR_CHARACTERS))
+        grams = [ngrams(text) for text in texts["text"].to_pylist()]
+        sizes = np.array([len(g) for g in grams], np.int64)
+        place = pd.Index(model["gram"].to_numpy()).get_indexer(np.concatenate([NONE, *grams]))
+        total = np.bincount(np.repeat(np.arange(len(grams)), sizes), model["surprise"].to_numpy()[place], minlength=len(grams))
+        mean = (total + PRIOR_CHARACTERS * average) / (sizes + PRIOR_CHARACTERS)
         return pa.table({"id": texts["id"], "lang": texts["lang"], "perplexity": pa.array(np.exp(mean), pa.float64())})
 
     answers = seen.select("block", "gram").join(surprise, "gram")
