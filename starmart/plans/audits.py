@@ -7,6 +7,8 @@ were re-sent, how late lines arrive, and where each date row came from.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -75,19 +77,16 @@ RAW_NULL_PROFILE_SQL = (
 def unknown_keys_from_raw(raw: dict[str, DataFrame]) -> DataFrame:
     """Distinct line ids with no exactly equal master id, with lines and first sale.
 
-    Lines are first aggregated per id (partial per task, so a hot id costs
-    one row per task), then anti-joined with the master ids.
+    One pass over the lines counts the ids of all three kinds (partial per task, so
+    a hot id costs one row per task), and one anti-join drops those with a master.
     """
-    lines = raw["receipt_lines"].withColumn("order_datetime", F.col("order_datetime").cast("timestamp_ntz"))
-    out = None
-    for key_type, column, master in MASTER_IDS:
-        per_id = lines.groupBy(F.col(column).alias("key_value")).agg(
-            F.count(F.lit(1)).alias("lines"), F.min("order_datetime").alias("first_seen"))
-        ids = raw[master].select(F.col(column).alias("__sm_id")).distinct()
-        unknown = per_id.join(ids, per_id["key_value"] == ids["__sm_id"], "left_anti")
-        part = unknown.select(F.lit(key_type).alias("key_type"), "key_value", "lines", "first_seen")
-        out = part if out is None else out.unionByName(part)
-    return out
+    keys = F.inline(F.array(*[F.struct(F.lit(kind).alias("key_type"), F.col(column).alias("key_value"))
+                              for kind, column, _ in MASTER_IDS]))
+    per_id = raw["receipt_lines"].select(F.col("order_datetime").cast("timestamp_ntz").alias("order_datetime"), keys).groupBy(
+        "key_type", "key_value").agg(F.count(F.lit(1)).alias("lines"), F.min("order_datetime").alias("first_seen"))
+    known = reduce(DataFrame.unionByName, [
+        raw[master].select(F.lit(kind).alias("key_type"), F.col(column).alias("key_value")) for kind, column, master in MASTER_IDS])
+    return per_id.join(known, ["key_type", "key_value"], "left_anti")
 
 
 def unknown_keys(spark: SparkSession, root: str) -> DataFrame:
