@@ -70,6 +70,24 @@ def test_written_fact_keeps_every_row_past_shuffled_joins(spark, scratch):
     assert keys == list(range(1, len(lines) + 1))
 
 
+def test_lines_of_one_customer_stay_spread(spark):
+    """A customer with most of the lines, and a customer table that is not broadcast."""
+    lines = [sale(i, cid="C1" if i % 10 else f"C{i}", file=f"f{i % 40:02d}.csv") for i in range(1, 801)]
+    raw = bundle(spark, customers=[customer("C1", 1)] + [customer(f"C{i}", i) for i in range(10, 801, 10)],
+                 products=[product("P1", 1)], stores=[store("S1", 1)], lines=lines)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        found = Star(raw).lines()
+        per_task = [r["count"] for r in found.groupBy(F.spark_partition_id().alias("task")).count().collect()]
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v) if v is not None else spark.conf.unset(k)
+    assert sum(per_task) == 800 and max(per_task) < 400
+
+
 def test_null_buckets_come_first(spark):
     rows = [(None, 5), ("a", None), ("a", 1), (None, None), ("", 2)]
     keyed = positional_key(spark.createDataFrame(rows, "src_file string, src_line long"), "k").orderBy("k").collect()
