@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from starmart.plans.reports import discount_impact_monthly_from_star
+from starmart.plans.reports import basket_summary_from_star, discount_impact_monthly_from_star
 from starmart.plans.star import Star
 from tests.helpers import bundle, customer, product, sale, store
 
@@ -43,3 +43,11 @@ def test_lines_stay_in_place_when_a_large_dimension_gives_no_columns(star):
 def test_too_many_odd_codes_take_the_shuffled_lookup(star, monkeypatch):
     monkeypatch.setattr("starmart.plans.star.counted_by_code", lambda *_: None)
     assert sorted(r["src_line"] for r in star.lines().collect()) == [1, 2, 3, 3, 4, 4]
+
+
+def test_receipts_are_counted_in_tasks_of_bounded_size(star, monkeypatch):
+    monkeypatch.setattr("starmart.plans.star.RECEIPT_LINES_PER_TASK", 1)
+    baskets = basket_summary_from_star(star)
+    assert baskets.rdd.getNumPartitions() == 6  # five lines, one each, and one more task
+    assert physical_plan(baskets).count("hashpartitioning(sale_id") == 1
+    assert {r["sale_id"]: r["lines"] for r in baskets.collect()} == {"SO0001": 1, "SO0002": 1, "SO0003": 2, "SO0004": 2}
