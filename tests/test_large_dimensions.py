@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from starmart.plans.reports import basket_summary_from_star, discount_impact_monthly_from_star
+from starmart.plans.reports import basket_summary_from_star, customer_sales_summary_from_star, discount_impact_monthly_from_star
 from starmart.plans.star import Star
 from tests.helpers import bundle, customer, product, sale, store
 
@@ -45,6 +45,11 @@ def test_too_many_odd_codes_take_the_shuffled_lookup(star, monkeypatch):
     assert sorted(r["src_line"] for r in star.lines().collect()) == [1, 2, 3, 3, 4, 4]
 
 
+def test_customers_meet_finished_sums(star):
+    rows = {(r["customer_sk"], r["customer_code"]): r["lines"] for r in customer_sales_summary_from_star(star).collect()}
+    assert rows == {(1, "C1"): 2, (2, "C2"): 1, (3, "C2"): 1, (4, None): 1, (5, None): 1}
+
+
 def test_receipts_are_counted_in_tasks_of_bounded_size(star, monkeypatch):
     monkeypatch.setattr("starmart.plans.star.RECEIPT_LINES_PER_TASK", 1)
     baskets = basket_summary_from_star(star)
