@@ -6,6 +6,7 @@ import pytest
 
 from starmart.plans.reports import basket_summary_from_star, customer_sales_summary_from_star, discount_impact_monthly_from_star
 from starmart.plans.star import Star
+from starmart.plans.trends import product_level_sales_from_star
 from tests.helpers import bundle, customer, product, sale, store
 
 SETTINGS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
@@ -56,3 +57,9 @@ def test_receipts_are_counted_in_tasks_of_bounded_size(star, monkeypatch):
     assert baskets.rdd.getNumPartitions() == 6  # five lines, one each, and one more task
     assert physical_plan(baskets).count("hashpartitioning(sale_id") == 1
     assert {r["sale_id"]: r["lines"] for r in baskets.collect()} == {"SO0001": 1, "SO0002": 1, "SO0003": 2, "SO0004": 2}
+
+
+def test_catalog_levels_do_not_multiply_lines(star):
+    levels = product_level_sales_from_star(star)
+    assert not [line for line in physical_plan(levels).splitlines() if "Expand" in line and "sale_id" in line]
+    assert sorted(tuple(r)[:1] + tuple(r)[4:7] for r in levels.collect()) == [(level, 6, 4, 2) for level in range(4)]
