@@ -88,3 +88,10 @@ def test_csv_columns_bind_by_name_in_every_file(spark, scratch):
         rows = spark.createDataFrame([("Ana", "Lima", 7, "x")], "first string, last string, n int, extra string").select(order)
         rows.write.mode(mode).option("header", True).csv(f"{scratch}/people")
     assert [tuple(r) for r in read_csv_table(spark, f"{scratch}/people", schema).collect()] == [("Ana", "Lima", 7)] * 2
+
+
+def test_same_multiset_moves_no_rows_and_tells_nulls_apart(spark):
+    a = spark.createDataFrame([("x", None), ("y", "z")], "a string, b string")
+    b = spark.createDataFrame([(None, "x"), ("y", "z")], "a string, b string")
+    assert not same_multiset(a, b).first().equal
+    assert "hashpartitioning" not in same_multiset(a, b)._jdf.queryExecution().executedPlan().toString()
