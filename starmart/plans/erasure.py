@@ -14,11 +14,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.columns import full_name
-from starmart.operators.keys import small_side
 from starmart.sources.files import read_if_written, write_parquet
 
 ERASED_NAME = {"first_name": "Cliente", "last_name": "removido"}
 CODE_COLUMNS = {"dim_customer": "customer_code", "customer_master": "customer_id", "receipt_lines": "customer_id"}
+# Requests that every task may hold: about 100 MB.  With more, all lines of one card meet theirs in one place.
+MOST_HELD = 500_000
 REPORT = "table_name string, row_count bigint, rows_changed bigint"
 
 
@@ -50,7 +51,8 @@ def new_codes(customers: DataFrame, requests: DataFrame, letter: str) -> DataFra
 
 def with_new_code(table: DataFrame, column: str, codes: DataFrame, requested: int) -> DataFrame:
     """Add ``__sm_new``, the code that each row shall hold."""
-    side = small_side(codes.select(F.col("folded").alias("__sm_folded"), F.col("codes").alias("__sm_codes")), requested, row_bytes=256)
+    side = codes.select(F.col("folded").alias("__sm_folded"), F.col("codes").alias("__sm_codes"))
+    side = F.broadcast(side) if requested <= MOST_HELD else side
     new = F.when(F.col("__sm_folded").isNull(), F.col(column)).otherwise(F.try_element_at("__sm_codes", F.col(column)))
     return table.join(side, _folded(column) == F.col("__sm_folded"), "left").withColumn("__sm_new", new).drop("__sm_folded", "__sm_codes")
 
@@ -80,19 +82,23 @@ def erase_customers(spark: SparkSession, curated: str, snapshot: str, requests:
              "receipt_lines": f"{snapshot}/receipt_lines"}
     requested = requests.select("customer_id").distinct().count()
 
-    def compared(letter: str) -> tuple[dict[str, DataFrame], list[tuple[str, int, int]]]:
+    def compared(codes: DataFrame) -> tuple[dict[str, DataFrame], list[tuple[str, int, int]]]:
         """Every table with its new codes, and how many rows these change."""
-        codes = new_codes(spark.read.parquet(paths["dim_customer"]), requests, letter)
         tables = {name: with_new_code(spark.read.parquet(path), CODE_COLUMNS[name], codes, requested) for name, path in paths.items()}
         changed = lambda name: F.count_if(~F.col("__sm_new").eqNullSafe(F.col(CODE_COLUMNS[name])))
         return tables, [(name, *table.agg(F.count("*"), changed(name)).first()) for name, table in tables.items()]
 
+    def codes_for(letter: str) -> DataFrame:
+        return new_codes(spark.read.parquet(paths["dim_customer"]), requests, letter).persist()
+
     report = [tuple(row) for row in read_if_written(spark, f"{work}/report", REPORT).collect()]
     if not report:
-        tables, report = compared(free_letter(*(spark.read.parquet(paths[name]) for name in ("dim_customer", "receipt_lines"))))
+        codes = codes_for(free_letter(*(spark.read.parquet(paths[name]) for name in ("dim_customer", "receipt_lines"))))
+        tables, report = compared(codes)
         for name, _, changed in report:
             if changed:
                 write_parquet(_erased(tables[name], CODE_COLUMNS[name]), f"{work}/{name}")
+        codes.unpersist()
         write_parquet(spark.createDataFrame(report, REPORT).coalesce(1), f"{work}/report")
     for name, rows, changed in report:
         if changed:
@@ -100,5 +106,7 @@ def erase_customers(spark: SparkSession, curated: str, snapshot: str, requests:
             if copy.count() != rows:
                 raise RuntimeError(f"the copy of {name} under {work} does not hold its {rows} rows")
             write_parquet(copy, paths[name])
-    left = {name: changed for name, _, changed in compared("E")[1]}
+    codes = codes_for("E")
+    left = {name: changed for name, _, changed in compared(codes)[1]}
+    codes.unpersist()
     return spark.createDataFrame([(*row, left[row[0]]) for row in report], f"{REPORT}, rows_left bigint")

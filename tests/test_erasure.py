@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import starmart.plans.erasure as erasure
-from starmart.plans.erasure import erase_customers
+from starmart.plans.erasure import erase_customers, with_new_code
 from starmart.plans.refresh import build_gated_star, publish_tables, write_staging_snapshot
 from starmart.plans.star import Star
 from tests.helpers import bundle, customer, product, sale, store
@@ -66,3 +66,11 @@ def test_a_stopped_run_is_finished_from_its_copies(spark, lake, monkeypatch):
         erase("work")
     monkeypatch.undo()
     check(spark, scratch, erase("work"), fact)
+
+
+def test_lines_stay_in_place_for_many_requests(spark):
+    lines = spark.range(10).selectExpr("concat('C', id) as customer_id")
+    codes = spark.createDataFrame([("C1", {"C1": "E-00000001"})], "folded string, codes map<string, string>")
+    out = with_new_code(lines, "customer_id", codes, 400_000)
+    assert "strategy=broadcast" in out._jdf.queryExecution().optimizedPlan().toString()
+    assert out.where("customer_id = 'C1'").first()["__sm_new"] == "E-00000001"
