@@ -57,7 +57,7 @@ def star_quality_report_from_star(star: Star) -> DataFrame:
 
 def star_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """The nine checks over the star built from the raw tables under ``root``."""
-    return star_quality_report_from_star(Star.from_root(spark, root))
+    return star_quality_report_from_star(Star.from_root(spark, root).store_fact())
 
 
 def timestamp_check(lines: DataFrame) -> DataFrame:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
+from starmart.operators.keys import BLOCK
 from starmart.plans.reports import basket_summary_from_star, customer_sales_summary_from_star, discount_impact_monthly_from_star
 from starmart.plans.star import Star
 from starmart.plans.trends import product_level_sales_from_star
@@ -52,7 +55,7 @@ def test_customers_meet_finished_sums(star):
 
 
 def test_receipts_are_counted_in_tasks_of_bounded_size(star, monkeypatch):
-    monkeypatch.setattr("starmart.plans.star.RECEIPT_LINES_PER_TASK", 1)
+    monkeypatch.setattr("starmart.plans.star.LINES_PER_TASK", 1)
     baskets = basket_summary_from_star(star)
     assert baskets.rdd.getNumPartitions() == 6  # five lines, one each, and one more task
     assert physical_plan(baskets).count("hashpartitioning(sale_id") == 1
@@ -63,3 +66,9 @@ def test_catalog_levels_do_not_multiply_lines(star):
     levels = product_level_sales_from_star(star)
     assert not [line for line in physical_plan(levels).splitlines() if "Expand" in line and "sale_id" in line]
     assert sorted(tuple(r)[:1] + tuple(r)[4:7] for r in levels.collect()) == [(level, 6, 4, 2) for level in range(4)]
+
+
+def test_fact_is_joined_in_tasks_of_bounded_size(star, monkeypatch):
+    monkeypatch.setattr("starmart.plans.star.LINES_PER_TASK", 1)
+    plan = star._resolved(by_block=True)._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(rf"RepartitionByExpression \[{BLOCK}#\d+L?\], 6\b", plan)
