@@ -7,8 +7,10 @@ import re
 import pytest
 
 from starmart.operators.keys import BLOCK
+from starmart.plans.incremental import publish_for_appends
+from starmart.plans.releases import read_release
 from starmart.plans.reports import basket_summary_from_star, customer_sales_summary_from_star, discount_impact_monthly_from_star
-from starmart.plans.star import Star
+from starmart.plans.star import BLOCK_ROW, Star
 from starmart.plans.trends import product_level_sales_from_star
 from tests.helpers import bundle, customer, product, sale, store
 
@@ -72,3 +74,9 @@ def test_fact_is_joined_in_tasks_of_bounded_size(star, monkeypatch):
     monkeypatch.setattr("starmart.plans.star.LINES_PER_TASK", 1)
     plan = star._resolved(by_block=True)._jdf.queryExecution().optimizedPlan().toString()
     assert re.search(rf"RepartitionByExpression \[{BLOCK}#\d+L?\], 6\b", plan)
+
+
+def test_publishing_for_appends_stores_the_joined_fact(star, spark, scratch):
+    publish_for_appends(star, scratch)
+    assert BLOCK_ROW in star.resolved_fact.columns
+    assert sorted(r["sale_sk"] for r in read_release(spark, scratch)["fact_sales"].collect()) == [1, 2, 3, 4, 5, 6]
