@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.functions.dates import ISO_DATETIME_FORMAT, is_valid_iso_datetime
-from starmart.operators.keys import small_side, written
+from starmart.operators.keys import missing_codes
 from starmart.plans.incremental import unseen_lines
 from starmart.plans.star import LOOKUPS, MASTERS
 from starmart.schemas import LINE_CONTENT_COLUMNS, RECEIPT_LINES
@@ -55,34 +55,41 @@ def read_balance(spark: SparkSession, root: str) -> DataFrame:
     return read_if_written(spark, f"{root}/balance", BALANCE).groupBy("src_file").agg(*[F.sum(c).alias(c) for c in counts])
 
 
-def with_reasons(lines: DataFrame, masters: dict[str, DataFrame]) -> DataFrame:
-    """Add ``reasons``: why the star can't hold a line, in a fixed order; empty if it can."""
+def with_reasons(lines: DataFrame, arrived: DataFrame, masters: dict[str, DataFrame]) -> DataFrame:
+    """Add ``reasons``: why the star can't hold a line, in a fixed order; empty if it can.
+
+    ``arrived`` holds every code of ``lines``.
+    """
     found = lines
     reasons = [F.when(~is_valid_iso_datetime("order_datetime"), "invalid order_datetime")]
     for name, (line_key, _, _) in LOOKUPS.items():
-        codes = masters[MASTERS[name]].select(F.col(line_key).alias(f"__sm_{name}")).distinct()
-        found = found.join(small_side(codes, codes.count()), F.col(line_key) == F.col(f"__sm_{name}"), "left")
-        reasons.append(F.when(F.col(f"__sm_{name}").isNull(), f"unknown {line_key}"))
+        missing = missing_codes(arrived, line_key, masters[MASTERS[name]].select(line_key)).withColumnRenamed("__sm_missing", f"__sm_{name}")
+        found = found.join(missing, F.col(line_key) == F.col(f"__sm_{name}"), "left")
+        reasons.append(F.when(F.col(line_key).isNull() | F.col(f"__sm_{name}").isNotNull(), f"unknown {line_key}"))
     reasons += [F.when(F.col(c).isNull(), f"missing {c}") for c in REQUIRED]
     return found.select(*lines.columns, F.array_compact(F.array(*reasons)).alias("reasons"))
 
 
 def load_batch(lines: DataFrame, batch: int, root: str, masters: dict[str, DataFrame]) -> None:
-    """Sort the lines of one batch into the tables under ``root``."""
+    """Sort the lines of one batch into the tables under ``root``.
+
+    The landed files are read again for each table, so no lines are stored in between.
+    """
     spark = lines.sparkSession
-    arrived = written(lines.select(RECEIPT_LINES.names).withColumn("sale_month", sale_month("order_datetime")), "arrived")
+    arrived = lines.select(RECEIPT_LINES.names).withColumn("sale_month", sale_month("order_datetime"))
     months = [r[0] for r in arrived.select("sale_month").distinct().collect()]
     earlier = (F.col("batch") < batch) & F.col("sale_month").isin(months)
     accepted_before = read_silver(spark, root).where(earlier).withColumn("order_datetime", F.date_format("order_datetime", ISO_DATETIME_FORMAT))
     held = accepted_before.select(CONTENT).union(read_quarantine(spark, root).where(earlier).select(CONTENT))
-    first = written(with_reasons(unseen_lines(arrived, held, CONTENT), masters), "first")
+    first = with_reasons(unseen_lines(arrived, held, CONTENT), arrived, masters)
     fits = F.size("reasons") == 0
     typed_lines(first.where(fits)).drop("reasons").write.mode("overwrite").partitionBy("sale_month").parquet(f"{root}/silver/batch={batch}")
     first.where(~fits).write.mode("overwrite").partitionBy("sale_month").parquet(f"{root}/quarantine/batch={batch}")
 
     read = arrived.groupBy("src_file").agg(F.count("*").alias("lines_read"))
-    kept = first.groupBy("src_file").agg(F.count_if(fits).alias("accepted"), F.count_if(~fits).alias("quarantined"))
-    balance = read.join(kept, "src_file", "left").fillna(0, ["accepted", "quarantined"])
+    kept = lambda table, name: table.where(F.col("batch") == batch).groupBy("src_file").agg(F.count("*").alias(name))
+    balance = read.join(kept(read_silver(spark, root), "accepted"), "src_file", "left").join(
+        kept(read_quarantine(spark, root), "quarantined"), "src_file", "left").fillna(0, ["accepted", "quarantined"])
     balance.withColumn("repeated", F.expr("lines_read - accepted - quarantined")).write.mode("overwrite").parquet(f"{root}/balance/batch={batch}")
 
 

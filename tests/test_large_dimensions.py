@@ -7,11 +7,13 @@ import re
 import pytest
 
 from starmart.operators.keys import BLOCK
-from starmart.plans.incremental import publish_for_appends
+from starmart.plans.incremental import publish_for_appends, unseen_lines
 from starmart.plans.releases import read_release
 from starmart.plans.reports import basket_summary_from_star, customer_sales_summary_from_star, discount_impact_monthly_from_star
 from starmart.plans.star import BLOCK_ROW, Star
 from starmart.plans.trends import product_level_sales_from_star
+from starmart.schemas import LINE_CONTENT_COLUMNS, RECEIPT_LINES
+from starmart.streaming.silver import with_reasons
 from tests.helpers import bundle, customer, product, sale, store
 
 SETTINGS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
@@ -80,3 +82,39 @@ def test_publishing_for_appends_stores_the_joined_fact(star, spark, scratch):
     publish_for_appends(star, scratch)
     assert BLOCK_ROW in star.resolved_fact.columns
     assert sorted(r["sale_sk"] for r in read_release(spark, scratch)["fact_sales"].collect()) == [1, 2, 3, 4, 5, 6]
+
+
+def test_stored_fact_deals_lines_once(star, monkeypatch):
+    """Fewer tasks than the session's shuffles have are no reason to deal the lines again for each join."""
+    plans = []
+    monkeypatch.setattr("starmart.plans.star.LINES_PER_TASK", 1)
+    monkeypatch.setattr("starmart.plans.star.written", lambda df, _: plans.append(physical_plan(df)) or df)
+    star.store_fact()
+    assert [line for line in plans[-1].splitlines() if "Exchange" in line and f"hashpartitioning({BLOCK}" in line and "ENSURE_REQ" in line] == []
+
+
+@pytest.fixture
+def later(spark, nothing_small):
+    """New lines, of which 1 comes twice and 3 is held already."""
+    return spark.createDataFrame([sale(1), sale(1), sale(2, cid="C9"), sale(3, cid=None)], RECEIPT_LINES)
+
+
+def test_lines_of_a_content_of_their_own_stay_in_place(spark, later):
+    held = spark.createDataFrame([sale(7, sale_id="SO0003", cid=None), sale(8), sale(8)], RECEIPT_LINES)
+    new = unseen_lines(later, held, list(LINE_CONTENT_COLUMNS))
+    alone = [line for line in physical_plan(new).splitlines() if line.startswith(":")]
+    assert alone and not [line for line in alone if "Exchange hashpartitioning" in line]
+    assert sorted(r["src_line"] for r in new.collect()) == [1, 2]
+
+
+def test_many_repeated_lines_are_found_through_a_shuffle(spark, later, monkeypatch):
+    monkeypatch.setattr("starmart.plans.incremental.SHARED_HASHES", 0)
+    new = unseen_lines(later, later.where("src_line = 3"), list(LINE_CONTENT_COLUMNS))
+    assert sorted(r["src_line"] for r in new.collect()) == [1, 2]
+
+
+def test_lines_stay_in_place_to_find_unknown_codes(spark, later):
+    masters = bundle(spark, [customer("C1", 1)], [product("P1", 1)], [store("S1", 1)])
+    found = with_reasons(later, later, masters)
+    assert "Exchange hashpartitioning" not in physical_plan(found)
+    assert {r["src_line"]: r["reasons"] for r in found.collect()} == {1: [], 2: ["unknown customer_id"], 3: ["unknown customer_id"]}
