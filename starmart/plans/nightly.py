@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.keys import small_side, written
+from starmart.operators.keys import ODD_CODES
 from starmart.operators.quality import ensure_quality
 from starmart.plans.incremental import (
     FACT_CONTENT, keyed_after, largest_key, new_days, resolved_new_lines, unseen_lines, upsert_customers,
@@ -37,7 +37,8 @@ def changed_rows(before: DataFrame, after: DataFrame, key: str) -> int:
 def recovered_lines(star: Star, dim_date: DataFrame, earlier_lines: DataFrame, new_customers: DataFrame) -> DataFrame:
     """Earlier lines that found no customer then and find one now, copies included."""
     codes = new_customers.select(F.col("customer_code").alias("customer_id"))
-    return resolved_new_lines(star, dim_date, earlier_lines.join(small_side(codes, codes.count()), "customer_id", "left_semi"))
+    side = F.broadcast(codes) if codes.count() <= ODD_CODES else codes
+    return resolved_new_lines(star, dim_date, earlier_lines.join(side, "customer_id", "left_semi"))
 
 
 def update_star(spark: SparkSession, root: str, earlier_lines: DataFrame, customers: DataFrame, lines: DataFrame) -> DataFrame:
@@ -62,7 +63,7 @@ def update_star(spark: SparkSession, root: str, earlier_lines: DataFrame, custom
     dimensions = Dimensions(merged, before["dim_product"], before["dim_store"], dim_date, rows)
     star = Star({**{name: spark.createDataFrame([], schema) for name, schema in RAW_SCHEMAS.items()}, "receipt_lines": lines},
                 dimensions_of=dimensions)
-    recovered = written(recovered_lines(star, dim_date, earlier_lines, new_customers), "recovered")
+    recovered = recovered_lines(star, dim_date, earlier_lines, new_customers)
     fact = before["fact_sales"]
     known = fact.select(FACT_CONTENT).union(recovered.select(FACT_CONTENT))
     added = recovered.unionByName(unseen_lines(resolved_new_lines(star, dim_date, lines), known))
