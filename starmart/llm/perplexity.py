@@ -6,7 +6,8 @@ one long, so every script is modelled in full and the model grows with the corpu
 
 N-grams are not shuffled text by text.  Texts are dealt to blocks, and each distinct
 n-gram of a block is looked up in the sharded counts once.  The answers go back to the
-block, where its texts are scored.
+block, where its texts are scored.  Texts travel compressed, as they make up most of what
+is shuffled.
 
 A text is kept if its perplexity is at most a quantile of the trusted texts of its
 language.  The texts that set this limit are held out of the training.
@@ -14,6 +15,8 @@ language.  The texts that set this limit are held out of the training.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -27,7 +30,8 @@ BITS = 16  # of one character
 QUANTILE = 0.995
 HELD_OUT = 5  # one in so many trusted texts sets the limits instead of training the model
 PRIOR_CHARACTERS = 20  # average ones added to each text, so that a few rare ones don't decide a short text
-BLOCK = 1 << 22  # characters of text that look up the model together
+BLOCK = 1 << 24  # characters of text that look up the model together
+PORTION = 1 << 22  # characters whose n-grams a task holds at once, or those of one text
 NONE = np.zeros(0, np.int64)
 
 
@@ -50,17 +54,39 @@ def _context(gram: str) -> Column:
     return F.shiftrightunsigned(gram, BITS)
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress the column `text`."""
+    for batch in batches:
+        packed = [pa.compress(text, codec="zstd", asbytes=True) for text in batch["text"].to_pylist()]
+        yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(packed, pa.binary()))
+
+
+def _portions(texts: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """How many n-grams each text has, and all of these n-grams, for some texts at a time."""
+    grams, held = [], 0
+    for text, size in zip(texts["text"].to_pylist(), texts["size"].to_pylist()):
+        grams.append(ngrams(pa.decompress(text, size, codec="zstd", asbytes=True).decode()))
+        held += len(grams[-1])
+        if held >= PORTION:
+            yield np.array([len(g) for g in grams]), np.concatenate(grams)
+            grams, held = [], 0
+    yield np.array([len(g) for g in grams], np.int64), np.concatenate([NONE, *grams])
+
+
 def _seen(texts: DataFrame, trained: DataFrame) -> DataFrame:
     """(block, gram, n): every n-gram of a block once, and how often its texts for training hold it."""
     def gather(key: tuple, texts: pa.Table, trained: pa.Table) -> pa.Table:
         ids = set(trained["id"].to_pylist())
-        grams = [ngrams(text) for text in texts["text"].to_pylist()]
-        taught = np.repeat([i in ids for i in texts["id"].to_pylist()], [len(g) for g in grams]).astype(bool)
-        place, every = pd.factorize(np.concatenate([NONE, *grams]))
-        n = np.bincount(place[taught], minlength=len(every))
-        return pa.table({"block": pa.array(np.full(len(every), key[0].as_py()), pa.int64()), "gram": every, "n": n})
-
-    return texts.select("block", "id", "text").groupBy("block").cogroup(trained.groupBy("block")).applyInArrow(
+        taught, counts, done = np.array([i in ids for i in texts["id"].to_pylist()], bool), [], 0
+        for sizes, grams in _portions(texts):
+            place, every = pd.factorize(grams)
+            n = np.bincount(place[np.repeat(taught[done:done + len(sizes)], sizes)], minlength=len(every))
+            counts.append(pd.Series(n, every))
+            done += len(sizes)
+        n = pd.concat(counts).groupby(level=0).sum()
+        return pa.table({"block": pa.array(np.full(len(n), key[0].as_py()), pa.int64()), "gram": n.index.to_numpy(), "n": n.to_numpy()})
+
+    return texts.select("block", "id", "text", "size").groupBy("block").cogroup(trained.groupBy("block")).applyInArrow(
         gather, "block long, gram long, n long")
 
 
@@ -108,18 +134,20 @@ def perplexities(docs: DataFrame, trained_ids: DataFrame, id_col: str = "doc_id"
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang"))
     blocks = 1 + (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK
     block = lambda key: F.pmod(F.xxhash64(key), F.lit(blocks)).alias("block")
-    texts = texts.select("*", block(F.coalesce("id", F.xxhash64("text"))))
+    whole = F.coalesce("text", F.lit("")).cast("binary")
+    texts = texts.select(block(F.coalesce("id", F.xxhash64("text"))), "id", "lang", whole.alias("text"), F.octet_length(whole).alias("size"))
+    texts = texts.mapInArrow(_packed, texts.schema)
     seen = stored(_seen(texts, trained_ids.select("id", block(F.col("id")))), "ngrams")
     counts = stored(seen.where("n > 0").groupBy("gram").agg(F.sum("n").alias("n")), "ngrams")
     surprise = chances(counts, seen).select("gram", (-F.log("chance")).alias("surprise"))
     average = counts.join(surprise, "gram").agg(F.sum(F.col("n") * F.col("surprise")) / F.sum("n")).first()[0] or 0.0
 
     def score(texts: pa.Table, model: pa.Table) -> pa.Table:
-        grams = [ngrams(text) for text in texts["text"].to_pylist()]
-        sizes = np.array([len(g) for g in grams], np.int64)
-        place = pd.Index(model["gram"].to_numpy()).get_indexer(np.concatenate([NONE, *grams]))
-        total = np.bincount(np.repeat(np.arange(len(grams)), sizes), model["surprise"].to_numpy()[place], minlength=len(grams))
-        mean = (total + PRIOR_CHARACTERS * average) / (sizes + PRIOR_CHARACTERS)
+        known, surprise, sizes, totals = pd.Index(model["gram"].to_numpy()), model["surprise"].to_numpy(), [], []
+        for some, grams in _portions(texts):
+            totals.append(np.bincount(np.repeat(np.arange(len(some)), some), surprise[known.get_indexer(grams)], minlength=len(some)))
+            sizes.append(some)
+        mean = (np.concatenate(totals) + PRIOR_CHARACTERS * average) / (np.concatenate(sizes) + PRIOR_CHARACTERS)
         return pa.table({"id": texts["id"], "lang": texts["lang"], "perplexity": pa.array(np.exp(mean), pa.float64())})
 
     answers = seen.select("block", "gram").join(surprise, "gram")

@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from starmart.llm import perplexity
@@ -53,6 +54,19 @@ def test_perplexity_equals_the_definition(spark, monkeypatch, block):
         assert np.isclose(got[i], np.exp(surprise / (len(text or "") + PRIOR_CHARACTERS)))
 
 
+def test_texts_travel_compressed_and_whole(monkeypatch):
+    monkeypatch.setattr(perplexity, "PORTION", 500)
+    rng = random.Random(4)
+    texts = [" ".join(rng.choices(["кошка", "sat", "猫猫", "mat"], k=k)) for k in (0, 400, 3, 0, 90, 250)]
+    sizes = [len(t.encode()) for t in texts]
+    batch = pa.RecordBatch.from_pydict({"text": [t.encode() for t in texts], "size": sizes})
+    packed = pa.Table.from_batches(perplexity._packed([batch]))
+    assert sum(map(len, packed["text"].to_pylist())) < sum(sizes) / 2
+    portions = list(perplexity._portions(packed))
+    assert len(portions) > 2 and np.concatenate([n for n, _ in portions]).tolist() == [len(t) for t in texts]
+    assert np.concatenate([g for _, g in portions]).tolist() == [g for t in texts for g in perplexity.ngrams(t).tolist()]
+
+
 def test_junk_is_dropped(spark):
     rng = random.Random(1)
     words = {"en": ["the", "cat", "sat", "on", "a", "mat"], "ru": ["кошка", "сидит", "на", "ковре", "дома"]}
