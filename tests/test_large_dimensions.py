@@ -7,7 +7,7 @@ import re
 import pytest
 
 from starmart.operators.keys import BLOCK
-from starmart.plans.incremental import publish_for_appends, unseen_lines
+from starmart.plans.incremental import merge_late_lines, publish_for_appends, unseen_lines
 from starmart.plans.releases import read_release
 from starmart.plans.reports import basket_summary_from_star, customer_sales_summary_from_star, discount_impact_monthly_from_star
 from starmart.plans.star import BLOCK_ROW, Star
@@ -93,6 +93,18 @@ def test_stored_fact_deals_lines_once(star, monkeypatch):
     assert [line for line in plans[-1].splitlines() if "Exchange" in line and f"hashpartitioning({BLOCK}" in line and "ENSURE_REQ" in line] == []
 
 
+def test_late_lines_are_shuffled_once(spark, star):
+    """Lines 3 and 4 come again; 13 differs from 3, and 14 from 13, in an id only."""
+    late = dict(file="pos_export_20240305_000.csv")
+    batch = [sale(11, cid="C2", **late), sale(12, sale_id="SO0003", cid="C2", **late), sale(13, sale_id="SO0003", cid="C1", **late),
+             sale(14, sale_id="SO0003", cid=None, **late), sale(15, sale_id="SO0003", cid="C1", **late), sale(16, sale_id="SO0004", cid=None, **late),
+             sale(17, cid="C9", **late), sale(18, ts="2024-03-04T10:00:00", cid="C1", **late)]
+    added = merge_late_lines(star, star.dim_date, star.fact_sales, spark.createDataFrame(batch, RECEIPT_LINES))
+    assert "row_number" not in physical_plan(added)  # stored rows are numbered already
+    rows = sorted((r["sale_sk"], r["sale_id"], r["customer_sk"], r["date_sk"]) for r in added.collect())
+    assert rows == [(7, "SO0011", 2, 1), (8, "SO0011", 3, 1), (9, "SO0003", 1, 1), (10, "SO0003", 4, 1), (11, "SO0003", 5, 1), (12, "SO0018", 1, 2)]
+
+
 @pytest.fixture
 def later(spark, nothing_small):
     """New lines, of which 1 comes twice and 3 is held already."""
